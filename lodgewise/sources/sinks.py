@@ -8,6 +8,7 @@ tasks of the current stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgewise.session import table_path
 
@@ -23,8 +24,11 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     out = spark.read.parquet(target)
-    # Partition columns come back last; restore the written column order.
-    return out.select(*df.columns)
+    # Partition columns come back last and with inferred types; restore the
+    # written column order and types.
+    parts = set(partition_by or [])
+    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in parts else F.col(f.name)
+                        for f in df.schema.fields])
 
 
 def read_written(spark: SparkSession, name: str) -> DataFrame:
