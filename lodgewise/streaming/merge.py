@@ -1,0 +1,100 @@
+"""Merging micro-batches into partitioned Parquet tables.
+
+Both merges rewrite only the partitions a batch touches (dynamic partition
+overwrite), so a batch costs work in proportion to the partitions it changes,
+not to the whole table.  Each merge is safe to run again for the same batch:
+
+* ``upsert_latest`` keeps, per key, the row with the greatest order value; a
+  replayed batch brings rows that are already stored, and the result is the same.
+* ``add_counts`` adds signed counts.  Every partition it rewrites records the
+  batch id it applied, and a replayed batch skips partitions that already carry
+  that id, so counts are never added twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgewise.operators.latest import latest_rows
+
+APPLIED = "applied_batch"
+
+
+def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """Stable bucket number in [0, buckets) for the key columns."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a write to ``path`` has committed.
+
+    A dynamic partition overwrite stages its files in a hidden folder and moves
+    partition folders in only at commit, so any visible entry means a committed
+    table.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return False
+    return any(not s.getPath().getName().startswith((".", "_")) for s in fs.listStatus(p))
+
+
+def _partition_values(df: DataFrame, col: str) -> list:
+    # The values of a partition column: bounded by the bucket count or by the
+    # calendar span of one batch, so collecting them is small.
+    return [r[0] for r in df.select(col).distinct().collect()]
+
+
+def _overwrite_partitions(df: DataFrame, target: str, partition_col: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition_col).parquet(target))
+
+
+def upsert_latest(rows: DataFrame, target: str, keys: Sequence[str], order_by: str,
+                  partition_col: str) -> None:
+    """Merge ``rows`` into the table at ``target``: per key the row with the
+    greatest ``order_by`` wins, whether it is stored or new.
+
+    ``rows`` must carry ``partition_col``, a function of the key columns, so
+    that a key always lives in the same partition.
+    """
+    spark = rows.sparkSession
+    new = latest_rows(rows, [partition_col, *keys], order_by)
+    if table_exists(spark, target):
+        touched = _partition_values(new, partition_col)
+        if not touched:
+            return
+        stored = spark.read.parquet(target).filter(F.col(partition_col).isin(touched))
+        new = latest_rows(stored.unionByName(new), [partition_col, *keys], order_by)
+    _overwrite_partitions(new, target, partition_col)
+
+
+def add_counts(deltas: DataFrame, target: str, keys: Sequence[str], measures: Sequence[str],
+               partition_col: str, batch_id: int) -> None:
+    """Add the signed ``measures`` of ``deltas`` to the counts table at ``target``.
+
+    Cells whose counts fall to zero stay stored as zeros so that every touched
+    partition is rewritten with this batch's id.
+    """
+    spark = deltas.sparkSession
+    d = deltas.groupBy(partition_col, *keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+    touched = _partition_values(d, partition_col)
+    if not touched:
+        return
+    if table_exists(spark, target):
+        stored = spark.read.parquet(target).filter(F.col(partition_col).isin(touched))
+        done = set(_partition_values(stored.filter(F.col(APPLIED) >= batch_id), partition_col))
+        todo = [p for p in touched if p not in done]
+        if not todo:
+            return
+        stored = stored.filter(F.col(partition_col).isin(todo)).drop(APPLIED)
+        d = d.filter(F.col(partition_col).isin(todo)).unionByName(stored.select(*d.columns))
+    merged = (d.groupBy(partition_col, *keys)
+               .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+               .withColumn(APPLIED, F.lit(batch_id).cast("bigint")))
+    _overwrite_partitions(merged, target, partition_col)
