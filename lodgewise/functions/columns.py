@@ -31,25 +31,36 @@ def flat_miles(lat_from: Column | str, lon_from: Column | str,
     return F.sqrt(dlat * dlat + dlon * dlon)
 
 
-def band(value: Column | str, bands: Sequence[tuple[float | None, float | None, str, float]],
+Bound = float | tuple[str, float] | None
+
+
+def _bound_test(v: Column, bound: Bound, side: str) -> Column:
+    if bound is None:
+        return F.lit(True)
+    if isinstance(bound, tuple):
+        op, x = bound
+        return v > F.lit(x) if op == ">" else v < F.lit(x)
+    return v >= F.lit(bound) if side == "lo" else v <= F.lit(bound)
+
+
+def band(value: Column | str, bands: Sequence[tuple[Bound, Bound, str, float]],
          otherwise: tuple[str | None, float | None]) -> tuple[Column, Column]:
-    """Closed bands ``lo <= x <= hi`` (open ends as None) to (label, score).
+    """Bands to (label, score).
 
-    Bands are tested in order; a value falling in a gap between two bands gets
-    ``otherwise``, as the literal limits of the reports leave such gaps.
+    A plain number bound is closed (``lo <= x``, ``x <= hi``); ``(">", x)`` and
+    ``("<", x)`` are open bounds and None is no bound.  Bands are tested in
+    order; a value falling in a gap between two bands (the literal limits of
+    the reports leave such gaps) or a null value gets ``otherwise``.
     """
     v = _c(value)
     label = None
     score = None
     for lo, hi, name, pts in bands:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (v >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (v <= F.lit(hi))
+        cond = _bound_test(v, lo, "lo") & _bound_test(v, hi, "hi")
         label = (F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name)))
-        score = (F.when(cond, F.lit(pts)) if score is None else score.when(cond, F.lit(pts)))
-    return (label.otherwise(F.lit(otherwise[0])), score.otherwise(F.lit(otherwise[1]).cast("double")))
+        score = (F.when(cond, F.lit(float(pts))) if score is None else score.when(cond, F.lit(float(pts))))
+    return (label.otherwise(F.lit(otherwise[0]).cast("string")),
+            score.otherwise(F.lit(otherwise[1]).cast("double")))
 
 
 def unit_type(bedrooms: Column | str, bathrooms: Column | str) -> Column:

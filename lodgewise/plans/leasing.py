@@ -332,6 +332,57 @@ FROM w WINDOW f AS (PARTITION BY floorplan_skey)
 """
 
 
+def standardise_frame(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Each of ``columns`` as (x - mean) / sd over all rows, with the population
+    sd of the non-null values; null stays null and sd 0 gives 0.
+
+    The means and deviations are one global aggregate (two numbers per column)
+    brought back as literals, so the scaling itself is a map-only projection.
+    """
+    stats = df.agg(*[F.avg(c).alias(f"m_{c}") for c in columns],
+                   *[F.stddev_pop(c).alias(f"s_{c}") for c in columns]).first()
+    out = []
+    for c in columns:
+        mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
+        if mean is None:
+            out.append(F.lit(None).cast("double").alias(c))
+        elif not sd:
+            out.append(F.when(F.col(c).isNotNull(), F.lit(0.0)).alias(c))
+        else:
+            out.append(((F.col(c) - F.lit(mean)) / F.lit(sd)).alias(c))
+    return df.select(*[c for c in df.columns if c not in columns], *out)
+
+
+def standardise_features(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly floorplan features scaled to zero mean and unit variance."""
+    return standardise_frame(weekly_features(spark, root), WEEKLY_FEATURES)
+
+
+STANDARDISE_FEATURES_SQL = f"""
+WITH d AS (
+  SELECT floorplan_skey, CAST(date_trunc('week', snapshot_date) AS DATE) AS week_begin,
+    occupied_beds / nullif(rentable_bed_cnt, 0) * 100 AS occupancy_pct,
+    net_preleased_beds / nullif(rentable_bed_cnt, 0) * 100 AS prelease_pct,
+    asking_rent, signed_rent_total / nullif(net_preleased_beds, 0) AS leased_rate
+  FROM {_LATEST_DL} x WHERE month(snapshot_date) <> 9
+), w AS (
+  SELECT floorplan_skey, week_begin, avg(occupancy_pct) AS occupancy_pct, avg(prelease_pct) AS prelease_pct,
+         avg(asking_rent) AS asking_rent, avg(leased_rate) AS leased_rate
+  FROM d GROUP BY 1, 2
+)
+SELECT floorplan_skey, week_begin,
+  CASE WHEN stddev_pop(occupancy_pct) OVER () = 0 THEN CASE WHEN occupancy_pct IS NOT NULL THEN 0.0 END
+       ELSE (occupancy_pct - avg(occupancy_pct) OVER ()) / stddev_pop(occupancy_pct) OVER () END AS occupancy_pct,
+  CASE WHEN stddev_pop(prelease_pct) OVER () = 0 THEN CASE WHEN prelease_pct IS NOT NULL THEN 0.0 END
+       ELSE (prelease_pct - avg(prelease_pct) OVER ()) / stddev_pop(prelease_pct) OVER () END AS prelease_pct,
+  CASE WHEN stddev_pop(asking_rent) OVER () = 0 THEN CASE WHEN asking_rent IS NOT NULL THEN 0.0 END
+       ELSE (asking_rent - avg(asking_rent) OVER ()) / stddev_pop(asking_rent) OVER () END AS asking_rent,
+  CASE WHEN stddev_pop(leased_rate) OVER () = 0 THEN CASE WHEN leased_rate IS NOT NULL THEN 0.0 END
+       ELSE (leased_rate - avg(leased_rate) OVER ()) / stddev_pop(leased_rate) OVER () END AS leased_rate
+FROM w
+"""
+
+
 # --------------------------------------------------------------------------- profile and correlation
 
 def table_profile_frame(df: DataFrame) -> DataFrame:
