@@ -300,7 +300,8 @@ def _mondays_after(last, steps: int) -> list:
 
 
 def _arima_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("week_begin")
+    # A series with no known value stays null after filling; it has nothing to fit.
+    pdf = pdf.dropna(subset=["y"]).sort_values("week_begin")
     if len(pdf) < MIN_WEEKS:
         return pd.DataFrame({"floorplan_skey": [], "week_begin": [], "forecast": []})
     _, fc = arima_111_forecast(pdf.y.to_numpy(float), HORIZON_WEEKS)
@@ -336,7 +337,7 @@ def seasonal_arima_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _hw_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("week_begin")
+    pdf = pdf.dropna(subset=["y"]).sort_values("week_begin")
     if len(pdf) < 2 * SEASON_WEEKS:
         return pd.DataFrame({"floorplan_skey": [], "week_begin": [], "forecast": [], "alpha": [], "beta": [],
                              "gamma": []})
