@@ -34,12 +34,14 @@ def daily_leasing_latest(spark: SparkSession, root: str) -> DataFrame:
     """Newest load of each floorplan-day, written as the clean snapshot table
     partitioned by snapshot date.
 
-    The input is hash-partitioned by date once; that partitioning satisfies both
-    the per-key deduplication and the per-date file layout, so the job has a
-    single shuffle and writes one file per date.
+    Deduplication shuffles on the (floorplan, day) key, so every task gets a
+    slice of many days.  A rebalance on the date before the write groups
+    each day's rows into few files.  Adaptive execution splits a large day
+    into chunks of the advisory partition size and merges small days, so no
+    task holds a whole day of a large portfolio.
     """
     raw = read_table(spark, root, "daily_leasing")
-    clean = latest_rows(raw.repartition("snapshot_date"), ["floorplan_skey", "snapshot_date"], "loaded_at")
+    clean = latest_rows(raw, ["floorplan_skey", "snapshot_date"], "loaded_at").hint("rebalance", "snapshot_date")
     written = write_table(clean, "daily_leasing_latest", partition_by=["snapshot_date"])
     return written.select("floorplan_skey", "snapshot_date", "net_preleased_beds", "loaded_at")
 
