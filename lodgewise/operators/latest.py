@@ -26,3 +26,21 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order_by: str | Sequence[str
     return (df.withColumn("_rn", F.row_number().over(w))
               .filter(F.col("_rn") == 1)
               .drop("_rn"))
+
+
+def latest_rows_in_series(df: DataFrame, series: str, keys: Sequence[str],
+                          order_by: str = "loaded_at") -> DataFrame:
+    """One row per (``series``, ``keys``), the greatest ``order_by`` winning,
+    deduplicated inside a window partitioned by ``series`` alone.
+
+    Jobs that go on with windows or groupings over the same series (the days
+    of one floorplan, say) then reuse this partitioning, so the fact table is
+    shuffled once instead of twice.  A series holds one calendar of rows, so
+    its partition stays small whatever the table size.
+    """
+    w = Window.partitionBy(series).orderBy(*[F.col(k) for k in keys], F.col(order_by).desc())
+    key = F.struct(*[F.col(k) for k in keys])
+    prev = F.lag(key).over(w)
+    return (df.withColumn("_first", prev.isNull() | (prev != key))
+              .filter(F.col("_first"))
+              .drop("_first"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewise.functions import dates as D
-from lodgewise.operators.latest import latest_rows
+from lodgewise.operators.latest import latest_rows, latest_rows_in_series
 from lodgewise.sources.tables import read_table
 
 # Milestones of a lease interval, in funnel order.
@@ -39,11 +39,17 @@ def with_milestones(df: DataFrame, names: list[str] | None = None, suffix: str =
     return out if keep_keys else out.drop(*milestone_key_columns(names))
 
 
-def latest_daily_leasing(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """Newest load of each floorplan-day snapshot, projected to ``columns``."""
+def latest_daily_leasing(spark: SparkSession, root: str, columns: list[str],
+                         by_floorplan: bool = False) -> DataFrame:
+    """Newest load of each floorplan-day snapshot, projected to ``columns``.
+
+    ``by_floorplan`` deduplicates within a window partitioned by floorplan
+    alone, for jobs whose next windows or groupings are per floorplan."""
     cols = list(dict.fromkeys(["floorplan_skey", "snapshot_date", "loaded_at", *columns]))
-    return latest_rows(read_table(spark, root, "daily_leasing", cols), ["floorplan_skey", "snapshot_date"],
-                       "loaded_at")
+    raw = read_table(spark, root, "daily_leasing", cols)
+    if by_floorplan:
+        return latest_rows_in_series(raw, "floorplan_skey", ["snapshot_date"], "loaded_at")
+    return latest_rows(raw, ["floorplan_skey", "snapshot_date"], "loaded_at")
 
 
 def distinct_readings(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:

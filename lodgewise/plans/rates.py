@@ -221,7 +221,7 @@ def floorplan_weeks(spark: SparkSession, root: str) -> DataFrame:
     week's flows recovered from year-to-date values, and the week's leads."""
     d = latest_daily_leasing(spark, root, [
         "community_skey", "rentable_bed_cnt", "net_preleased_beds", "new_lease_beds", "occupied_beds",
-        "asking_rent", "signed_rent_total", "leads"])
+        "asking_rent", "signed_rent_total", "leads"], by_floorplan=True)
     ay = D.academic_year_start("snapshot_date")
     w = Window.partitionBy("floorplan_skey").orderBy("snapshot_date")
     same_year = F.lag(ay).over(w) == ay
@@ -344,7 +344,7 @@ def floorplan_day_measures(spark: SparkSession, root: str) -> DataFrame:
     d = latest_daily_leasing(spark, root, [
         "community_skey", "rentable_bed_cnt", "net_preleased_beds", "new_lease_beds",
         "renewal_stay_preleased_beds", "renewal_transfer_preleased_beds", "occupied_beds", "asking_rent",
-        "signed_rent_total", *FUNNEL]).withColumnRenamed("snapshot_date", "date")
+        "signed_rent_total", *FUNNEL], by_floorplan=True).withColumnRenamed("snapshot_date", "date")
     w = Window.partitionBy("floorplan_skey").orderBy(_day())
 
     def frame_sum(c: str, lo_hi: tuple[int, int]) -> Column:

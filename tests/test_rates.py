@@ -140,3 +140,15 @@ def test_shifted_reads_exact_offset(spark):
     got = {(r.k, r.date): r.p for r in df.select("k", "date", RT.shifted("v", w, 2).alias("p")).collect()}
     assert got == {(1, dt.date(2024, 1, 1)): None, (1, dt.date(2024, 1, 2)): None,
                    (1, dt.date(2024, 1, 4)): 11, (2, dt.date(2024, 1, 3)): None}
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_series_dedup_equals_key_dedup(spark, sf, odd, which):
+    from lodgewise.plans.inputs import latest_daily_leasing
+    root = sf if which == "sf" else odd
+    cols = ["net_preleased_beds", "asking_rent"]
+    a = latest_daily_leasing(spark, root, cols, by_floorplan=True)
+    b = latest_daily_leasing(spark, root, cols)
+    assert a.count() == b.count()
+    # Rows tying on loaded_at are copies, so the two picks agree on every column.
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
