@@ -24,7 +24,7 @@ from lodgewise.sources.tables import read_table
 Z_FEATURES = list(Z_NAMES.values())
 GROUP = ["community_skey", "bedroom_cnt", "bathroom_cnt"]
 MAX_K = 9
-RESTARTS = 10
+RESTARTS = 30                # k-means++ starts per k; fewer left some groups 5-7 % above the best optimum at k = 8..9
 DEFAULT_K = 3
 SEED = 7
 
@@ -116,7 +116,14 @@ def elbow_k(inertia: list[float], default: int = DEFAULT_K) -> int:
     return min(default, len(inertia))
 
 
+def _in_key_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    """A group's rows in (floorplan, week) order: the seeded starts and the tie
+    breaks then do not depend on the order the shuffle delivered the rows in."""
+    return pdf.sort_values(["floorplan_skey", "week_begin"], kind="stable").reset_index(drop=True)
+
+
 def _kmeans_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = _in_key_order(pdf)
     x = pdf[Z_FEATURES].to_numpy(dtype=float)
     path = kmeans_path(x)
     k = elbow_k([v for _, v, _ in path])
@@ -127,6 +134,7 @@ def _kmeans_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _elbow_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = _in_key_order(pdf)
     x = pdf[Z_FEATURES].to_numpy(dtype=float)
     path = kmeans_path(x)
     head = pdf.iloc[0]
@@ -257,6 +265,7 @@ WARD_TABLE_MAX = 10
 
 
 def _ward_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = _in_key_order(pdf)
     x = pdf[Z_FEATURES].to_numpy(dtype=float)
     merges = ward_merges(x)
     lab = ward_cut(len(x), merges, WARD_CLUSTERS)
@@ -266,6 +275,7 @@ def _ward_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _ward_table_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = _in_key_order(pdf)
     x = pdf[Z_FEATURES].to_numpy(dtype=float)
     merges = ward_merges(x)
     ks = list(range(1, min(WARD_TABLE_MAX, len(x)) + 1))

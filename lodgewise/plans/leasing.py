@@ -168,7 +168,7 @@ WINDOW w AS (PARTITION BY floorplan_skey ORDER BY date)
 def daily_flow_from_cumulative(spark: SparkSession, root: str) -> DataFrame:
     """Daily net preleased gain per floorplan recovered from year-to-date values:
     the difference to the previous snapshot row of the same academic year."""
-    daily = latest_daily_leasing(spark, root, ["net_preleased_beds"])
+    daily = latest_daily_leasing(spark, root, ["net_preleased_beds"], by_floorplan=True)
     w = Window.partitionBy("floorplan_skey", D.academic_year_start("snapshot_date")).orderBy("snapshot_date")
     prev = F.lag("net_preleased_beds").over(w)
     return daily.select(
@@ -286,7 +286,7 @@ def weekly_features(spark: SparkSession, root: str) -> DataFrame:
     """Weekly means of the daily occupancy, prelease, asking rent and leased rate
     per floorplan (days in September left out)."""
     daily = latest_daily_leasing(spark, root, ["rentable_bed_cnt", "occupied_beds", "net_preleased_beds",
-                                               "asking_rent", "signed_rent_total"])
+                                               "asking_rent", "signed_rent_total"], by_floorplan=True)
     feats = daily.filter(F.month("snapshot_date") != 9).select(
         "floorplan_skey", D.week_begin("snapshot_date").alias("week_begin"),
         (safe_div("occupied_beds", "rentable_bed_cnt") * 100).alias("occupancy_pct"),
