@@ -7,9 +7,10 @@ that agree in a whole band of coordinates are compared on their full sets.
 
 Equal sets are first reduced to one representative.  In each bucket all
 members are compared with the smallest one.  Members of one component need no
-further comparison, so a large group of copies costs one comparison each; only
-pairs that share a bucket and are still in different components are then
-compared as pairs.
+further comparison, so a large group of copies costs one comparison each.  While
+many pairs share a bucket and are in different components, another member takes
+the smallest one's place.  Of the pairs that are then left, those whose
+signatures allow the likeness are compared on their sets.
 
 With 40 bands of five coordinates a pair at the limit of 0.8 is missed with a
 probability of 1 in 8 million, and closer pairs are practically never missed.
@@ -35,6 +36,9 @@ from lodgewise.sources.tables import read_table
 
 BANDS, ROWS = 40, 5
 ELEMENTS_AT_ONCE = 1 << 16
+# Four bits of 192 coordinates tell how alike two sets can be.  At a likeness of 0.8
+# they differ in 77 bits on average, with a standard deviation below 13.
+SKETCH, SKETCH_BITS, MOST_DIFFERENT = 12, 4, 155
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,8 +93,12 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Record
         full = np.flatnonzero(sizes)
         bands: list = [None] * len(sizes)
         digests: list = [None] * len(sizes)
+        sketches: list = [None] * len(sizes)
         if len(full):
-            signature = circulant_signatures(hashes, sizes[full], BANDS * ROWS).reshape(len(full), BANDS, ROWS)
+            signature = circulant_signatures(hashes, sizes[full], BANDS * ROWS)
+            nibbles = signature[:, :SKETCH * 16].reshape(len(full), SKETCH, 16).astype(np.uint64) & np.uint64(15)
+            sketch = np.bitwise_or.reduce(nibbles << np.arange(0, 64, SKETCH_BITS, dtype=np.uint64), axis=2).view(np.int64)
+            signature = signature.reshape(len(full), BANDS, ROWS)
             keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(full), BANDS))
             for r in range(ROWS):
                 keys = (keys ^ signature[:, :, r]) * np.uint64(0x9E3779B97F4A7C15)
@@ -98,11 +106,12 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Record
             starts = np.cumsum(sizes[full]) - sizes[full]
             # Two independent sums over a set of well-mixed numbers tell sets apart.
             sums = [np.add.reduceat(hashes * np.uint64(a) ^ hashes >> np.uint64(b), starts) for a, b in ((1, 23), (0xD6E8FEB86659FD93, 29))]
-            for i, key, x, y in zip(full.tolist(), keys.view(np.int64), *sums):
-                bands[i], digests[i] = key, int(x).to_bytes(8, "big") + int(y).to_bytes(8, "big")
+            for i, key, bits, x, y in zip(full.tolist(), keys.view(np.int64), sketch, *sums):
+                bands[i], sketches[i], digests[i] = key, bits, int(x).to_bytes(8, "big") + int(y).to_bytes(8, "big")
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                                          pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                                         ["doc_id", "n_shingles", "digest", "bands"])
+                                          pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                                          pa.array(sketches, pa.list_(pa.int64()))],
+                                         ["doc_id", "n_shingles", "digest", "bands", "sketch"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -123,6 +132,10 @@ def _alike(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Ite
             yield batch.select([0, 1]).filter(pa.array(np.concatenate(kept)))
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest id reachable over links) and kept.
 
@@ -130,9 +143,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     at least ``percent`` percent of their union.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    signed = materialise(docs.mapInArrow(lambda b: _sign(b, shingle), "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"), "signatures")
+    signed = materialise(docs.mapInArrow(lambda b: _sign(b, shingle), "doc_id bigint, n_shingles bigint, digest binary, "
+                                              "bands array<bigint>, sketch array<bigint>"), "signatures")
     sets = materialise(signed.filter("digest is not null and doc_id is not null").groupBy("digest")
-                             .agg(F.min(F.struct("doc_id", "bands")).alias("r")).select("digest", "r.*"), "sets")
+                             .agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("r")).select("digest", "r.*"), "sets")
     banded = sets.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
     heads = banded.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("n")).filter("n > 1").drop("n")
     met = materialise(banded.join(heads, "bucket"), "buckets")
@@ -143,16 +157,30 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         both = pairs.join(a, "u").join(b, "v").select("u", "v", "text_u", "text_v")
         return both.mapInArrow(lambda x: _alike(x, shingle, percent), "u bigint, v bigint")
 
-    stars = met.filter("id <> head").select(F.col("id").alias("u"), F.col("head").alias("v")).distinct()
-    links = materialise(confirmed(stars), "links")
-    groups = connected_components(links)
-    placed = met.select("id", "bucket").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("bucket")
-    apart = placed.join(split, "bucket")
-    pairs = (apart.select("bucket", F.col("id").alias("u"), F.col("component").alias("cu"))
-                  .join(apart.select("bucket", F.col("id").alias("v"), F.col("component").alias("cv")), "bucket")
-                  .filter("cu < cv").select("u", "v").distinct()
-                  .join(stars.select(F.col("u").alias("v"), F.col("v").alias("u")).union(stars.select("v", "u")), ["u", "v"], "left_anti"))
+    pairs = met.filter("id <> head").select(F.col("id").alias("u"), F.col("head").alias("v")).distinct()
+    links = materialise(confirmed(pairs), "links")
+    met = met.drop("head")
+    before = float("inf")
+    while True:
+        groups = connected_components(links)
+        placed = materialise(met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
+        apart = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+                       .groupBy("bucket").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same"))
+                       .filter("all * all > same"))
+        split = placed.join(apart.select("bucket"), "bucket")
+        n_open = apart.agg(F.coalesce(F.sum((F.col("all") * F.col("all") - F.col("same")) / 2), F.lit(0.0))).first()[0]
+        if n_open <= placed.count() or n_open > before / 2:
+            break
+        # Another member stands for the bucket, so that links to others than the smallest are found too.
+        before = n_open
+        head = split.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id"), "id", "component")).alias("h"))
+        pairs = _ordered(split.join(head, "bucket").filter("component <> h.component").select(F.col("id").alias("u"), F.col("h.id").alias("v")))
+        links = materialise(links.union(confirmed(pairs)), "links")
+    sides = split.join(sets.select(F.col("doc_id").alias("id"), *[F.col("sketch")[i].alias(f"k{i}") for i in range(SKETCH)]), "id")
+    a, b = sides.alias("a"), sides.alias("b")
+    different = sum(F.bit_count(F.col(f"a.k{i}").bitwiseXOR(F.col(f"b.k{i}"))) for i in range(SKETCH))
+    pairs = _ordered(a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component"))
+                            & (different <= MOST_DIFFERENT)).select(F.col("a.id").alias("u"), F.col("b.id").alias("v")))
     groups = connected_components(links.union(confirmed(pairs)))
     members = (sets.join(groups, sets["doc_id"] == groups["id"], "left")
                    .select("digest", F.coalesce("component", "doc_id").alias("component_id")))

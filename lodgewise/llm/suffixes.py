@@ -81,26 +81,39 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, texts in text_runs(batches, BLOCK_BYTES):
         gram, text, start, n = anchored_strings(*_bytes_of(texts))
-        yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(ids, pa.int64()).take(pa.array(text)),
-                                          pa.array(start.astype(np.int32)), pa.array(n.astype(np.int16))], ["gram", "doc_id", "start", "n"])
+        # Of an anchor that occurs more than once here, one row is compared with other
+        # tasks' rows.  The others are known to be shared and are dealt out evenly.
+        _, first, which, times = np.unique(gram, return_index=True, return_inverse=True, return_counts=True)
+        speaks = np.zeros(len(gram), bool)
+        speaks[first] = True
+        spread = (text * 1_000_003 + start) * np.int64(0x9E3779B97F4A7C1)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.where(speaks, gram, spread)), pa.array(gram, mask=speaks), pa.array(times[which] > 1),
+            pa.array(ids, pa.int64()).take(pa.array(text)), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int16))],
+            ["route", "gram", "known", "doc_id", "start", "n"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by anchor, those whose anchor another row has too."""
+    """Of rows sorted by route, those whose anchor another row has too."""
     held, before = None, None
     for batch in batches:
         if not len(batch):
             continue
         table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-        gram = table.column(0).to_numpy()
-        same = gram[1:] == gram[:-1]
-        keep = np.concatenate([[gram[0] == before], same]) | np.append(same, False)
+        route = table.column(0).to_numpy()
+        same = route[1:] == route[:-1]
+        keep = np.concatenate([[route[0] == before], same]) | np.append(same, False) | table.column(2).to_numpy()
         # The last row waits for its successor.
-        yield from table.slice(0, len(table) - 1).filter(pa.array(keep[:-1])).to_batches()
+        yield from _with_gram(table.slice(0, len(table) - 1).filter(pa.array(keep[:-1])))
         held = table.slice(len(table) - 1).combine_chunks().to_batches()[0]
-        before = gram[-2] if len(gram) > 1 else before
-    if held is not None and held.column(0)[0].as_py() == before:
-        yield held
+        before = route[-2] if len(route) > 1 else before
+    if held is not None and (held.column(2)[0].as_py() or held.column(0)[0].as_py() == before):
+        yield from _with_gram(pa.Table.from_batches([held]))
+
+
+def _with_gram(table: pa.Table) -> list[pa.RecordBatch]:
+    gram = pc.coalesce(table.column("gram"), table.column("route"))
+    return pa.table([gram, *[table.column(c) for c in ("doc_id", "start", "n")]], names=["gram", "doc_id", "start", "n"]).to_batches()
 
 
 def _blind_order(strings: list[bytes]) -> list[int]:
@@ -276,8 +289,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_ranges(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents with a shared anchor, and the byte ranges (doc_id, first, last) to remove from them."""
     known = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).filter("doc_id is not null and text is not null")
-    anchors = known.mapInArrow(_anchors, "gram bigint, doc_id bigint, start int, n smallint")
-    shared = (anchors.repartition("gram").sortWithinPartitions("gram")
+    anchors = known.mapInArrow(_anchors, "route bigint, gram bigint, known boolean, doc_id bigint, start int, n smallint")
+    shared = (anchors.repartition("route").sortWithinPartitions("route")
                      .mapInArrow(_shared, "gram bigint, doc_id bigint, start int, n smallint")
                      .groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "n")).alias("runs")))
     touched = materialise(known.join(shared, "doc_id").select("doc_id", "text", "runs"), "touched")
