@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 def text_runs(batches: Iterator[pa.RecordBatch], size: int = 8_000_000) -> Iterator[tuple[list, pa.Array]]:

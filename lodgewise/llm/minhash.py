@@ -132,6 +132,15 @@ def _alike(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Ite
             yield batch.select([0, 1]).filter(pa.array(np.concatenate(kept)))
 
 
+def _short_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """Sets as 32-bit hashes: a shared hash too many lets a pair pass, and none is lost."""
+    for ids, texts in text_runs(batches):
+        hashes, sizes = shingle_sets(texts, shingle)
+        cuts = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+        short = pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(cuts, short)], ["id", "shingles"])
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
@@ -177,10 +186,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         pairs = _ordered(split.join(head, "bucket").filter("component <> h.component").select(F.col("id").alias("u"), F.col("h.id").alias("v")))
         links = materialise(links.union(confirmed(pairs)), "links")
     sides = split.join(sets.select(F.col("doc_id").alias("id"), *[F.col("sketch")[i].alias(f"k{i}") for i in range(SKETCH)]), "id")
+    sides = sides.join(texts.mapInArrow(lambda b: _short_sets(b, shingle), "id bigint, shingles array<int>"), "id")
     a, b = sides.alias("a"), sides.alias("b")
     different = sum(F.bit_count(F.col(f"a.k{i}").bitwiseXOR(F.col(f"b.k{i}"))) for i in range(SKETCH))
+    shared = F.size(F.array_intersect("a.shingles", "b.shingles"))
     pairs = _ordered(a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component"))
-                            & (different <= MOST_DIFFERENT)).select(F.col("a.id").alias("u"), F.col("b.id").alias("v")))
+                            & (different <= MOST_DIFFERENT) & (100 * shared >= percent * (F.size("a.shingles") + F.size("b.shingles") - shared))).select(F.col("a.id").alias("u"), F.col("b.id").alias("v")))
     groups = connected_components(links.union(confirmed(pairs)))
     members = (sets.join(groups, sets["doc_id"] == groups["id"], "left")
                    .select("digest", F.coalesce("component", "doc_id").alias("component_id")))

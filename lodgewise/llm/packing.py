@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgewise.llm.batches import WordIds, text_runs
+from lodgewise.llm.batches import REMEMBERED, WordIds, text_runs
 from lodgewise.sources.tables import read_table
 
 CAPACITY = 4096
@@ -54,9 +54,23 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self.words = WordIds(self._learn)
+        self.pieces: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # The steps of the tokenizer one by one, as "word," and "word" share a piece.
+        normal, cut = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        merge, known = self.tokenizer.model.tokenize, self.pieces
+        if len(known) > REMEMBERED:
+            known.clear()
+        out = []
+        for word in words:
+            ids = []
+            for piece, _ in cut(word if word.isascii() else normal(word)):
+                if piece not in known:
+                    known[piece] = array("I", [t.id for t in merge(piece)]).tobytes()
+                ids.append(known[piece])
+            out.append(b"".join(ids))
+        return out
 
     def encode_batch(self, texts: pa.Array) -> list[np.ndarray]:
         # Line feeds are white space like any other; ASCII letters are lowered anyhow.

@@ -130,9 +130,12 @@ def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def align(x: np.ndarray, y: np.ndarray) -> int:
-    """Most words that agree in order, within a band around the diagonal."""
-    if len(x) == len(y) and (x == y).all():
-        return len(x)
+    """Words that agree in order, within a band around the diagonal.
+
+    Word by word where that is alike enough, else by dynamic programming.
+    """
+    if len(x) == len(y) and (same := int((x == y).sum())) >= MIN_IDENTITY * len(x):
+        return same
     slope = len(y) / max(1, len(x))
     width = 2 * (BAND + abs(len(x) - len(y))) + 1
     padded = np.concatenate([np.zeros(width, np.uint64), y, np.zeros(2 * width, np.uint64)])
@@ -179,9 +182,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     source_words, identity (share of words that agree).  Words are counted from 0.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).filter("doc_id is not null")
-    seeds = docs.mapInArrow(_seeds, "seed bigint, doc_id bigint, place int")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("f"), F.max("doc_id").alias("last"))
-                  .filter("f.doc_id < last").select("seed", F.col("f.doc_id").alias("source_id"), F.col("f.place").alias("there")))
+    seeds = materialise(docs.mapInArrow(_seeds, "seed bigint, doc_id bigint, place int"), "seeds")
+    first = (seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("there"),
+                                       F.max("doc_id").alias("last"))
+                  .filter("source_id < last").drop("last"))
     pairs = (seeds.join(first, "seed").filter("doc_id <> source_id")
                   .groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "there")).alias("matches"))
                   .filter(F.size("matches") > 1))
