@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewise.llm.batches import text_runs
@@ -231,6 +231,12 @@ def _look_up(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordB
                                               *[pa.nulls(len(doc), pa.float64())] * width], names)
 
 
+def _log_sum(logs: list[Column]) -> Column:
+    """log10 of the sum of numbers given by their log10, however small they are."""
+    most = F.greatest(*logs)
+    return most + F.log10(sum(F.pow(F.lit(10.0), x - most) for x in logs))
+
+
 def score_documents(docs: DataFrame, language: str | None = "lang") -> DataFrame:
     """Per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -265,7 +271,7 @@ def score_documents(docs: DataFrame, language: str | None = "lang") -> DataFrame
     scores = [f"s{k}" for k in range(len(tries))]
     scored = materialise(words.repartition(begun).sortWithinPartitions("word")
                               .mapInArrow(lambda b: _score_words(b, *shared), ", ".join(["word binary", "n bigint", *[f"{s} double" for s in scores]])), "word-scores")
-    mixed = [F.log10((1 - SHARED) * F.pow(F.lit(10.0), s) + SHARED * F.pow(F.lit(10.0), scores[-1])) for s in scores[:-1]]
+    mixed = [_log_sum([F.col(s) + float(np.log10(1 - SHARED)), F.col(scores[-1]) + float(np.log10(SHARED))]) for s in scores[:-1]]
     parts = [F.when(F.col("n") > 0, 1.0).otherwise(0.0), F.log10((F.col("n") + 1) / F.lit(float(total + kinds + 1))), *mixed, F.col(scores[-1])]
     features = [f"f{k}" for k in range(len(parts))]
     valued = scored.select("word", "n", *[p.alias(f) for p, f in zip(parts, features)])
@@ -281,10 +287,8 @@ def score_documents(docs: DataFrame, language: str | None = "lang") -> DataFrame
     # Each language's share of the training tokens is its chance beforehand.
     share = words.agg(*[F.sum(n) for n in tries]).first()
     chances = [F.col(f) + float(np.log10(max(n or 0, 1) / (2 * max(total, 1)))) for f, n in zip(features[2:], share)]
-    best = F.greatest(*chances)
-    mixture = best + F.log10(sum(F.pow(F.lit(10.0), c - best) for c in chances))
     return sums.select("doc_id", held_out.alias("held_out"), "n_tokens", F.round("f0").cast("bigint").alias("n_known"),
-                       F.lit(total).cast("bigint").alias("train_tokens"), F.col("f1").alias("base_score"), mixture.alias("score"))
+                       F.lit(total).cast("bigint").alias("train_tokens"), F.col("f1").alias("base_score"), _log_sum(chances).alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
