@@ -70,9 +70,9 @@ def unit_type(bedrooms: Column | str, bathrooms: Column | str) -> Column:
 
 
 def digits_year(text: Column | str) -> Column:
-    """Integer year of a trimmed all-digit text, else 0 (null and 'n/a' give 0)."""
+    """Integer year of a trimmed all-digit text, else 0 (null, 'n/a' and numbers too long give 0)."""
     t = F.trim(_c(text))
-    return F.when(t.rlike("^[0-9]+$"), t.cast("int")).otherwise(F.lit(0))
+    return F.when(t.rlike("^[0-9]+$"), F.coalesce(t.try_cast("int"), F.lit(0))).otherwise(F.lit(0))
 
 
 def zscore(x: Column | str, mean: Column | str, sd: Column | str) -> Column:

@@ -31,12 +31,11 @@ def date_from_key(key: Column | str) -> Column:
 
 
 def milestone_at(date_key: Column | str, tod_key: Column | str) -> Column:
-    """Timestamp of a milestone: its date key plus its time-of-day seconds."""
+    """Timestamp of a milestone: its date key plus its time-of-day seconds,
+    which may reach into the next day."""
     k = _c(date_key).cast("int")
-    t = _c(tod_key).cast("int")
-    ts = F.try_make_timestamp(_idiv(k, 10000), _idiv(k, 100) % 100, k % 100, _idiv(t, 3600),
-                              _idiv(t % 3600, 60), (t % 60).cast("decimal(8,6)"))
-    return F.when(k != UNKNOWN_DATE_KEY, ts)
+    midnight = F.try_make_timestamp(_idiv(k, 10000), _idiv(k, 100) % 100, k % 100, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(k != UNKNOWN_DATE_KEY, midnight + F.make_dt_interval(secs=_c(tod_key)))
 
 
 def week_begin(d: Column | str) -> Column:

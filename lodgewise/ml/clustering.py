@@ -150,7 +150,7 @@ def floorplan_kmeans(spark: SparkSession, root: str) -> DataFrame:
     pts = clustering_points(spark, root)
     out = pts.groupBy(*GROUP).applyInPandas(
         _kmeans_group, "floorplan_skey bigint, week_begin date, community_skey bigint, cluster int, k int")
-    return write_table(out, "floorplan_clusters")
+    return write_table(out, "floorplan_clusters", root)
 
 
 def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from lodgewise.functions import dates as D
 from lodgewise.plans.inputs import MILESTONES, latest_intervals
-from lodgewise.sources.sinks import write_table
+from lodgewise.sources.sinks import latest_version, write_table
 from lodgewise.sources.tables import read_table
-from lodgewise.session import table_path
 
 SECONDS_PER_DAY = 86400
 LEASE_FLAGS = ["new_lease_ind", "renewal_lease_ind", "transfer_lease_ind", "month_to_month_lease_ind"]
@@ -42,12 +41,12 @@ def lease_interval_ingest(spark: SparkSession, root: str) -> DataFrame:
     quarantine table with reasons (``quarantined=true``)."""
     raw = read_table(spark, root, "lease_intervals")
     comm = read_table(spark, root, "communities", ["community_skey"])
-    checked = write_table(validate_intervals(raw, comm), "lease_interval_checked", partition_by=["quarantined"])
+    checked = write_table(validate_intervals(raw, comm), "lease_interval_checked", root, partition_by=["quarantined"])
     return checked.select("lease_interval_id", "loaded_at", "reason", "quarantined")
 
 
-def clean_and_quarantine_paths(spark: SparkSession) -> tuple[str, str]:
-    base = table_path(spark, "lease_interval_checked")
+def clean_and_quarantine_paths(spark: SparkSession, root: str) -> tuple[str, str]:
+    base = latest_version(spark, "lease_interval_checked", root)
     return f"{base}/quarantined=false", f"{base}/quarantined=true"
 
 
@@ -121,7 +120,7 @@ def category_encoding(spark: SparkSession, root: str) -> DataFrame:
     freq = src.groupBy("source").agg(F.count(F.lit(1)).alias("freq"))
     mapping = freq.select("source", "freq", (F.row_number().over(Window.orderBy("source")) - 1).cast("int")
                           .alias("code"))
-    mapping = write_table(mapping, "lead_source_codes")
+    mapping = write_table(mapping, "lead_source_codes", root)
     return src.join(mapping, "source").select("lease_interval_id", "source", "code", "freq")
 
 

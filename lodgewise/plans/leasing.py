@@ -42,7 +42,7 @@ def daily_leasing_latest(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = read_table(spark, root, "daily_leasing")
     clean = latest_rows(raw, ["floorplan_skey", "snapshot_date"], "loaded_at").hint("rebalance", "snapshot_date")
-    written = write_table(clean, "daily_leasing_latest", partition_by=["snapshot_date"])
+    written = write_table(clean, "daily_leasing_latest", root, partition_by=["snapshot_date"])
     return written.select("floorplan_skey", "snapshot_date", "net_preleased_beds", "loaded_at")
 
 
@@ -443,10 +443,12 @@ def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
             v = row[f"{i}_{j}"]
             corr[i, j] = corr[j, i] = np.nan if v is None else v
     vif = [None] * k
-    if not np.isnan(corr).any():
+    varied = [i for i in range(k) if not np.isnan(corr[i, i])]  # a constant column has no correlations
+    if varied and not np.isnan(corr[np.ix_(varied, varied)]).any():
         try:
-            inv = np.linalg.inv(corr)
-            vif = [float(inv[i, i]) for i in range(k)]
+            inv = np.linalg.inv(corr[np.ix_(varied, varied)])
+            for at, i in enumerate(varied):
+                vif[i] = float(inv[at, at])
         except np.linalg.LinAlgError:
             pass
     rows = [(a, b, None if np.isnan(corr[i, j]) else float(corr[i, j]), vif[i] if i == j else None)

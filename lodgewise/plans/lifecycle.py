@@ -101,15 +101,15 @@ def lifecycle_rows(intervals: DataFrame, communities: DataFrame, floorplans: Dat
 
 
 def lead_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    """Build the lifecycle table from ``root`` and write it, replacing this
-    run's previous version; returns the written table."""
+    """Build the lifecycle table from ``root`` and write it as the
+    newest version, which replaces the previous one; returns the written table."""
     intervals = latest_intervals(spark, root, [
         "community_skey", "floorplan_skey", "resident_first_name", "resident_last_name", "new_lease_ind",
         "renewal_lease_ind", "transfer_lease_ind", "month_to_month_lease_ind", "bed_cnt",
         *milestone_key_columns()])
     communities = read_table(spark, root, "communities")
     floorplans = read_table(spark, root, "floorplans", ["floorplan_skey", "floorplan_name"])
-    return write_table(lifecycle_rows(intervals, communities, floorplans), "lead_lifecycle")
+    return write_table(lifecycle_rows(intervals, communities, floorplans), "lead_lifecycle", root)
 
 
 def _ms_sql(m: str) -> str:

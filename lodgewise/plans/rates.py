@@ -38,7 +38,6 @@ from lodgewise.sources.tables import read_table
 SUBJECT = "Subject"                 # impact of own properties in the market survey
 CURRENT_STATUS = "CURRENT"          # management status of communities still managed
 STUDENT_TYPES = ("Student Housing",)
-FIRST_ACADEMIC_YEAR = 2023          # weekly model: academic years starting 1 Aug 2023 onwards
 SUNDAY = 1                          # dayofweek() of Sunday
 
 
@@ -141,7 +140,7 @@ def community_sunday_leasing(spark: SparkSession, root: str) -> DataFrame:
          .alias("_projected"))
 
 
-def weekly_leasing_model(spark: SparkSession, root: str, first_academic_year: int = FIRST_ACADEMIC_YEAR,
+def weekly_leasing_model(spark: SparkSession, root: str, first_academic_year: int | None = None,
                          property_types: tuple[str, ...] = STUDENT_TYPES) -> DataFrame:
     """Sunday rows per current community of the given property types.
 
@@ -173,7 +172,9 @@ def weekly_leasing_model(spark: SparkSession, root: str, first_academic_year: in
         py_net.alias("prior_year_net_leases"),
         shifted("new_leases", w, 364).alias("prior_year_new_leases"),
         safe_div(py_signed, py_net).alias("prior_year_average_leased_rent"),
-    ).filter(D.academic_year_start("date") >= F.make_date(F.lit(first_academic_year), F.lit(8), F.lit(1)))
+    )
+    if first_academic_year is not None:
+        s = s.filter(D.academic_year_start("date") >= F.make_date(F.lit(first_academic_year), F.lit(8), F.lit(1)))
 
     attrs = community_attributes(spark, root).filter(F.col("mgmt_status") == CURRENT_STATUS)
     if property_types:
@@ -336,35 +337,41 @@ CUMULATIVE = {"total_leases": "net_preleased_beds", "new_leases": "new_lease_bed
 def floorplan_day_measures(spark: SparkSession, root: str) -> DataFrame:
     """Per floorplan and snapshot day: year-to-date leases and rent with their
     weekly, 30-day, 60-day and yearly changes, the asking rent and its weekly
-    change, the four funnel counts with trailing sums, and occupancy.
-
-    Trailing sums use range frames over the day number, so a day without a
-    snapshot counts as zero, exactly as on a gap-free calendar panel, without
-    building the panel."""
+    change, the four funnel counts, and occupancy."""
     d = latest_daily_leasing(spark, root, [
         "community_skey", "rentable_bed_cnt", "net_preleased_beds", "new_lease_beds",
         "renewal_stay_preleased_beds", "renewal_transfer_preleased_beds", "occupied_beds", "asking_rent",
         "signed_rent_total", *FUNNEL], by_floorplan=True).withColumnRenamed("snapshot_date", "date")
     w = Window.partitionBy("floorplan_skey").orderBy(_day())
-
-    def frame_sum(c: str, lo_hi: tuple[int, int]) -> Column:
-        return F.coalesce(F.sum(c).over(w.rangeBetween(*lo_hi)), F.lit(0)).cast("bigint")
-
     cols = []
     for name, src in CUMULATIVE.items():
         for label, k in CHANGE_DAYS.items():
             cols.append(change_within_year(src, w, k).alias(f"{label}_{name}_change"))
         cols.append((F.col(src) - shifted(src, w, 364)).alias(f"yearly_{name}_variance"))
-    for c in FUNNEL:
-        n = FUNNEL_NAMES[c]
-        cols += [frame_sum(c, SEVEN_DAYS).alias(f"trailing_7_day_{n}"),
-                 (frame_sum(c, FOUR_WEEKS[c]) / 4).alias(f"trailing_4_week_average_{n}"),
-                 (frame_sum(c, ADDITIONAL_FOUR_WEEKS) / 4).alias(f"trailing_additional_4_week_average_{n}"),
-                 frame_sum(c, PRIOR_YEAR_SEVEN_DAYS).alias(f"prior_year_trailing_7_day_{n}")]
     cols.append((F.col("asking_rent") - shifted("asking_rent", w, 7)).alias("weekly_asking_rate_change"))
     return d.select("*", *cols)
 
 
+def with_trailing_counts(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the trailing sums of the daily funnel counts of each ``keys`` group.
+
+    The frames range over the day number of the group's totals, so a floorplan
+    without a snapshot on a day still counts with its other days."""
+    w = Window.partitionBy(*keys).orderBy(_day())
+
+    def frame_sum(n: str, lo_hi: tuple[int, int]) -> Column:
+        return F.coalesce(F.sum(f"daily_{n}").over(w.rangeBetween(*lo_hi)), F.lit(0)).cast("bigint")
+
+    cols = {}
+    for c in FUNNEL:
+        n = FUNNEL_NAMES[c]
+        cols |= {f"trailing_7_day_{n}": frame_sum(n, SEVEN_DAYS),
+                 f"trailing_4_week_average_{n}": frame_sum(n, FOUR_WEEKS[c]) / 4,
+                 f"trailing_additional_4_week_average_{n}": frame_sum(n, ADDITIONAL_FOUR_WEEKS) / 4,
+                 f"prior_year_trailing_7_day_{n}": frame_sum(n, PRIOR_YEAR_SEVEN_DAYS)}
+    return daily.withColumns(cols)
+
+
 def rate_analytics(spark: SparkSession, root: str) -> DataFrame:
     """Daily rate analytics per community and unit type.
 
@@ -398,6 +405,7 @@ def rate_analytics(spark: SparkSession, root: str) -> DataFrame:
         safe_div(F.sum(F.col("sqft_per_unit") * F.col("unit_cnt")),
                  F.sum(F.when(F.col("sqft_per_unit").isNotNull(), beds))).alias("sqft_per_bed"),
         F.sum("occupied_beds").cast("bigint").alias("occupied_beds"))
+    g = with_trailing_counts(g, ["community_skey", "unit_type"])
     caps = Window.partitionBy("community_skey", "unit_type")
     g = g.select("*", F.max("ytd_new_leases").over(caps).alias("new_lease_sustainable_cap"),
                  F.max("ytd_renewal_leases").over(caps).alias("renewal_lease_sustainable_cap"))
@@ -421,6 +429,6 @@ def rate_analytics(spark: SparkSession, root: str) -> DataFrame:
             "renewal_lease_sustainable_cap", "total_market_unit_beds", "avg_market_unit_sqft",
             "avg_market_unit_rate", "market_unit_prelease", "market_unit_occupancy"]
     tail = ["ytd_total_leases", "ytd_new_leases", "ytd_renewal_leases", "signed_rent", *measure_cols,
-            "weekly_asking_rate_change", "current_asking_rate",
+            *[c for c in g.columns if "trailing_" in c and c not in measure_cols], "weekly_asking_rate_change", "current_asking_rate",
             *[f"daily_{FUNNEL_NAMES[c]}" for c in FUNNEL], "rentable_bed_cnt", "sqft_per_bed", "occupied_beds"]
     return y.select(*head, *tail)

@@ -331,7 +331,7 @@ def _sarima_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def seasonal_arima_forecast(spark: SparkSession, root: str) -> DataFrame:
     """12-month seasonal ARIMA (1,1,1)(1,1,1,12) forecasts of each community's
     monthly approved leases, with the fit's log-likelihood."""
-    m = monthly_community_series(spark, root)
+    m = monthly_community_series(spark, root, None, None)
     return m.groupBy("community_skey").applyInPandas(
         _sarima_group, "community_skey bigint, month_start date, forecast double, loglik double")
 

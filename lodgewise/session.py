@@ -8,8 +8,7 @@ the setting is missing (tests, notebooks).
 
 from __future__ import annotations
 
-import os
-import re
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -70,22 +69,20 @@ def ensure_work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def run_dir(spark: SparkSession) -> str:
-    """Folder for tables written by this application run."""
-    app = re.sub(r"[^A-Za-z0-9_-]", "_", spark.sparkContext.applicationId)
-    return f"{ensure_work_dir(spark)}/lodgewise/runs/{app}"
+def _tag(path: str) -> str:
+    """Short name of a source path; different paths get different names."""
+    return hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:20]
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Location of a table this run writes (overwritten within the run)."""
-    return f"{run_dir(spark)}/tables/{name}"
+def table_path(spark: SparkSession, name: str, root: str) -> str:
+    """Folder of the versions of table ``name`` built from the input folder ``root``."""
+    return f"{ensure_work_dir(spark)}/lodgewise/tables/{_tag(root)}/{name}"
 
 
 def stream_dir(spark: SparkSession, name: str, source: str) -> str:
-    """Stable folder for a streaming job's checkpoint and target table.
+    """Stable folder for a streaming job's checkpoint and stored loads.
 
     The folder depends on the job name and its source path only, so a job that
     is started again over the same source resumes from its last committed batch.
     """
-    tag = re.sub(r"[^A-Za-z0-9]+", "_", os.path.normpath(source)).strip("_")[-80:]
-    return f"{ensure_work_dir(spark)}/lodgewise/streams/{name}/{tag}"
+    return f"{ensure_work_dir(spark)}/lodgewise/streams/{name}/{_tag(source)}"

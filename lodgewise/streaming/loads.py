@@ -1,16 +1,12 @@
-"""Streaming jobs over load files: current-state upserts and funnel counts.
+"""Streaming jobs over load files: current-state tables and funnel counts.
 
-Each job reads its table folder as a file stream, processes what has arrived
+Each job reads its table folder as a file stream and processes what has arrived
 (``availableNow``: every file present at start, in as many micro-batches as the
-``max_files_per_batch`` limit gives) and merges each micro-batch into a
-partitioned Parquet table in ``foreachBatch``.  The source offsets and commits
-live in a checkpoint under ``spark.checkpoint.dir``; a job started again over the
-same source resumes after its last committed batch, and a batch that was cut off
-mid-way is run again with the same id, which the merges absorb (see ``merge``).
-
-The state kept between batches is the target table itself, so nothing grows in
-executor memory or in Python; all batch work is DataFrame joins, aggregations
-and window ranks.
+``max_files_per_batch`` limit gives).  A micro-batch is reduced to the newest load
+of each key and appended to the job's stored loads; nothing stored is ever
+rewritten.  The newest load of each key is picked when the table is read.  A
+batch that was cut off and runs again only stores rows twice, which the same
+step removes, so a stop at any moment loses and doubles nothing.
 """
 
 from __future__ import annotations
@@ -24,9 +20,7 @@ from lodgewise.functions import dates as D
 from lodgewise.operators.latest import latest_rows
 from lodgewise.session import stream_dir
 from lodgewise.sources.tables import table_location
-from lodgewise.streaming.merge import add_counts, hash_bucket, table_exists, upsert_latest
 
-DEFAULT_BUCKETS = 64
 DEFAULT_MAX_FILES = 64
 
 # Funnel milestones counted per community and day, with their output names.
@@ -62,29 +56,35 @@ def run_available(spark: SparkSession, source: str, checkpoint: str,
         raise RuntimeError(f"streaming job failed: {error}")
 
 
-# --------------------------------------------------------------------------- lease intervals
-
-def upsert_lease_intervals(spark: SparkSession, source: str, target: str, checkpoint: str,
-                           buckets: int = DEFAULT_BUCKETS, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
-    """Current state of every lease interval: the columns of its newest load.
+def store_latest(spark: SparkSession, source: str, base: str, keys: list[str],
+                 shape: Callable[[DataFrame], DataFrame], max_files: int) -> DataFrame:
+    """Append the newest loads of every new file to ``{base}/loads`` and return
+    the newest load of each key, over all batches so far.
 
-    The target is partitioned by a hash bucket of ``lease_interval_id``, so a
-    batch rewrites only the buckets its keys fall in.
+    ``shape`` picks the columns to keep; ``keys`` and ``loaded_at`` must be among them.
     """
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", hash_bucket(["lease_interval_id"], buckets))
-        upsert_latest(rows, target, ["lease_interval_id"], "loaded_at", "bucket")
+    loads = f"{base}/loads"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        latest_rows(shape(batch), keys, "loaded_at").write.mode("append").parquet(loads)
+
+    schema = shape(spark.read.parquet(source)).schema
+    spark.createDataFrame([], schema).write.mode("append").parquet(loads)  # the folder exists before the first load
+    run_available(spark, source, f"{base}/checkpoint", append, max_files)
+    return latest_rows(spark.read.schema(schema).parquet(loads), keys, "loaded_at")
+
+
+# --------------------------------------------------------------------------- lease intervals
 
-    run_available(spark, source, checkpoint, merge_batch, max_files)
-    columns = spark.read.parquet(source).columns
-    return spark.read.parquet(target).select(*columns)
+def upsert_lease_intervals(spark: SparkSession, source: str, base: str, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
+    """Current state of every lease interval: the columns of its newest load."""
+    return store_latest(spark, source, base, ["lease_interval_id"], lambda df: df, max_files)
 
 
 def lease_interval_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the lease-interval loads of ``root`` into the current-state table."""
     source = table_location(root, "lease_intervals")
-    base = stream_dir(spark, "lease_interval_upsert", source)
-    return upsert_lease_intervals(spark, source, f"{base}/table", f"{base}/checkpoint")
+    return upsert_lease_intervals(spark, source, stream_dir(spark, "lease_interval_upsert", source))
 
 
 LEASE_INTERVAL_UPSERT_SQL = """
@@ -105,63 +105,20 @@ def funnel_versions(batch: DataFrame) -> DataFrame:
                         *[_activity_date(m).alias(out) for m, out in FUNNEL_COUNTS])
 
 
-def funnel_contributions(versions: DataFrame, sign: int) -> DataFrame:
-    """One row per (community, day, version) with ``sign`` in the counters of
-    the milestones falling on that day."""
-    counters = [name for _, name in FUNNEL_COUNTS]
-    per_milestone = F.explode(F.array(*[
-        F.struct(F.col(name).alias("activity_date"),
-                 *[F.lit(sign if other == name else 0).alias(other) for other in counters])
-        for name in counters]))
-    return (versions.select("community_skey", per_milestone.alias("m"))
-                    .select("community_skey", "m.*")
-                    .filter(F.col("activity_date").isNotNull()))
-
-
-def stream_funnel_counts(spark: SparkSession, source: str, base: str,
-                         buckets: int = DEFAULT_BUCKETS, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
+def stream_funnel_counts(spark: SparkSession, source: str, base: str, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
     """Daily funnel counts per community, kept current as interval loads arrive.
 
-    Per batch: the newest version of each interval in the batch is compared with
-    the stored version (``{base}/versions``); where it is newer, the stored
-    version's counts are taken back and the new version's counts added
-    (``{base}/counts``), then the stored versions are replaced.  Counts are
-    merged before versions, so a batch cut off mid-way sees the same stored
-    versions when it runs again and only adds to the count partitions it had
-    not reached.
+    The counts are those of each interval's newest version, so a newer load moves
+    an interval's milestones to their new days.
     """
-    versions_path, counts_path = f"{base}/versions", f"{base}/counts"
+    versions = store_latest(spark, source, base, ["lease_interval_id"], funnel_versions, max_files)
     counters = [name for _, name in FUNNEL_COUNTS]
-    cell = ["community_skey", "activity_date"]
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        new = funnel_versions(batch).withColumn("bucket", hash_bucket(["lease_interval_id"], buckets))
-        new = latest_rows(new, ["lease_interval_id"], "loaded_at")
-        if table_exists(spark, versions_path):
-            touched = [r[0] for r in new.select("bucket").distinct().collect()]
-            stored = spark.read.parquet(versions_path).filter(F.col("bucket").isin(touched))
-            old = stored.join(new.select("bucket", "lease_interval_id", F.col("loaded_at").alias("_new_at")),
-                              ["bucket", "lease_interval_id"])
-            replaced = old.filter(F.col("_new_at") > F.col("loaded_at")).drop("_new_at")
-            newer = (new.join(stored.select("bucket", "lease_interval_id", F.col("loaded_at").alias("_old_at")),
-                              ["bucket", "lease_interval_id"], "left")
-                        .filter(F.col("_old_at").isNull() | (F.col("loaded_at") > F.col("_old_at")))
-                        .drop("_old_at"))
-            deltas = funnel_contributions(newer, 1).unionByName(funnel_contributions(replaced, -1))
-        else:
-            newer = new
-            deltas = funnel_contributions(new, 1)
-        deltas = deltas.withColumn("bucket", hash_bucket(cell, buckets))
-        add_counts(deltas, counts_path, cell, counters, "bucket", batch_id)
-        upsert_latest(newer, versions_path, ["lease_interval_id"], "loaded_at", "bucket")
-
-    run_available(spark, source, f"{base}/checkpoint", merge_batch, max_files)
-    if not table_exists(spark, counts_path):
-        return spark.createDataFrame([], "community_skey bigint, activity_date date, guest_cards bigint, "
-                                         "tours bigint, app_approvals bigint, lease_approvals bigint")
-    counts = spark.read.parquet(counts_path)
-    return (counts.filter(F.greatest(*[F.col(c) for c in counters]) > 0)
-                  .select(*cell, *counters))
+    milestone = F.explode(F.array(*[F.struct(F.col(name).alias("activity_date"), F.lit(name).alias("counter"))
+                                    for name in counters]))
+    return (versions.select("community_skey", milestone.alias("m")).select("community_skey", "m.*")
+                    .filter(F.col("activity_date").isNotNull())
+                    .groupBy("community_skey", "activity_date")
+                    .agg(*[F.count(F.when(F.col("counter") == name, 1)).alias(name) for name in counters]))
 
 
 def lead_funnel_daily_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -192,29 +149,16 @@ FROM m WHERE d IS NOT NULL GROUP BY 1, 2
 
 # --------------------------------------------------------------------------- daily snapshots
 
-def upsert_daily_snapshots(spark: SparkSession, source: str, target: str, checkpoint: str,
-                           max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
-    """Clean snapshot table kept current from daily-leasing loads in any order.
-
-    The target is partitioned by ``snapshot_date`` like the batch-built clean
-    table.  A batch rewrites only the dates it carries; late loads (weeks after
-    their snapshot date) land in their own date and win only with a newer load
-    time.  No watermark is needed because the stored table is the state.
-    """
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch, target, ["floorplan_skey"], "loaded_at", "snapshot_date")
-
-    run_available(spark, source, checkpoint, merge_batch, max_files)
-    columns = spark.read.parquet(source).columns
-    out = spark.read.parquet(target)
-    return out.select(*[F.col(c).cast("date").alias(c) if c == "snapshot_date" else F.col(c) for c in columns])
+def upsert_daily_snapshots(spark: SparkSession, source: str, base: str, max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
+    """Clean snapshots kept current from daily-leasing loads in any order; late
+    loads win only with a newer load time."""
+    return store_latest(spark, source, base, ["floorplan_skey", "snapshot_date"], lambda df: df, max_files)
 
 
 def daily_leasing_stream_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the daily-leasing loads of ``root`` into the clean snapshot table."""
+    """Stream the daily-leasing loads of ``root`` into the clean snapshots."""
     source = table_location(root, "daily_leasing")
-    base = stream_dir(spark, "daily_leasing_stream_latest", source)
-    df = upsert_daily_snapshots(spark, source, f"{base}/table", f"{base}/checkpoint")
+    df = upsert_daily_snapshots(spark, source, stream_dir(spark, "daily_leasing_stream_latest", source))
     return df.select("floorplan_skey", "snapshot_date", "net_preleased_beds", "loaded_at")
 
 

@@ -12,7 +12,7 @@ def test_ingest_matches_sql(spark, sf):
 def test_ingest_odd_rows(spark, odd):
     got = I.lease_interval_ingest(spark, odd)
     assert_same(got, duck_query(odd, I.LEASE_INTERVAL_INGEST_SQL))
-    clean, quarantine = I.clean_and_quarantine_paths(spark)
+    clean, quarantine = I.clean_and_quarantine_paths(spark, odd)
     n_clean = spark.read.parquet(clean).count()
     n_bad = spark.read.parquet(quarantine).count() if got.filter("quarantined").count() else 0
     assert n_clean + n_bad == duck_query(odd, "SELECT count(*) AS n FROM lease_intervals").n[0]

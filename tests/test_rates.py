@@ -28,7 +28,7 @@ def test_weekly_model_sundays_and_weekly_leases(spark, sf, odd, which):
     assert not got.duplicated(["community_skey", "date"]).any()
     dates = pd.to_datetime(got["date"])
     assert (dates.dt.dayofweek == 6).all()
-    assert (pd.to_datetime(got["academic_year_begin"]) >= pd.Timestamp("2023-08-01")).all()
+    assert (pd.to_datetime(got["date"]) < pd.Timestamp("2023-08-01")).any()  # the first snapshots are not cut off
 
     d = _latest_daily(root)
     c = d.groupby(["community_skey", "snapshot_date"], as_index=False)["net_preleased_beds"].sum()
@@ -103,27 +103,27 @@ def test_rate_analytics_trailing_leads_and_changes(spark, sf, odd, which):
     d["unit_type"] = np.where(d["bedroom_cnt"].notna() & d["bathroom_cnt"].notna(),
                               d["bedroom_cnt"].astype("Int64").astype(str) + "BR/"
                               + d["bathroom_cnt"].astype(float).astype(str) + "BA", None)
-    base = d[["floorplan_skey", "snapshot_date", "community_skey", "unit_type", "net_preleased_beds"]]
-    acc = base.assign(t7=0)
-    leads = d[["floorplan_skey", "snapshot_date", "leads"]]
-    for k in range(7):
-        sh = leads.assign(snapshot_date=leads["snapshot_date"] + pd.Timedelta(days=k))
-        acc = acc.merge(sh, on=["floorplan_skey", "snapshot_date"], how="left")
-        acc["t7"] += acc.pop("leads").fillna(0)
+    acc = d[["floorplan_skey", "snapshot_date", "community_skey", "unit_type", "net_preleased_beds"]]
+    base = acc
+    # Trailing leads from a panel with every floorplan on every day.
+    daily = d.pivot_table(index="snapshot_date", columns=["community_skey", "unit_type"], values="leads", aggfunc="sum", dropna=False)
+    daily = daily.reindex(pd.date_range(d["snapshot_date"].min(), d["snapshot_date"].max())).fillna(0)
+    t7 = daily.rolling(7, min_periods=1).sum().stack(["community_skey", "unit_type"], future_stack=True).rename("t7")
     prev = base[["floorplan_skey", "snapshot_date", "net_preleased_beds"]].assign(
         snapshot_date=base["snapshot_date"] + pd.Timedelta(days=7)).rename(columns={"net_preleased_beds": "p7"})
     acc = acc.merge(prev, on=["floorplan_skey", "snapshot_date"], how="left")
     same = _ay(acc["snapshot_date"] - pd.Timedelta(days=7)) == _ay(acc["snapshot_date"])
     acc["wk"] = np.where(same, acc["net_preleased_beds"] - acc["p7"], acc["net_preleased_beds"])
     want = acc.groupby(["snapshot_date", "community_skey", "unit_type"], dropna=False, as_index=False).agg(
-        t7=("t7", "sum"), wk=("wk", lambda s: s.sum(min_count=1)))
+        wk=("wk", lambda s: s.sum(min_count=1)))
     want = want.rename(columns={"snapshot_date": "date"})
     g = got.assign(date=pd.to_datetime(got["date"]))
     g["unit_type"] = g["unit_type"].where(g["unit_type"].notna(), None)
     want["unit_type"] = want["unit_type"].where(want["unit_type"].notna(), None)
     m = g.merge(want, on=key, how="outer", indicator=True)
     assert (m["_merge"] == "both").all()
-    assert (m["trailing_7_day_leads"] == m["t7"]).all()
+    known = m[m["unit_type"].notna()].join(t7, on=key)
+    assert (known["trailing_7_day_leads"] == known["t7"]).all()
     ok = m["wk"].notna()
     assert (m.loc[ok, "weekly_total_leases_change"] == m.loc[ok, "wk"]).all()
     assert (m["new_lease_sustainable_cap"] >= m["ytd_new_leases"]).all()

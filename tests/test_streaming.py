@@ -3,10 +3,9 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from lodgewise.streaming import loads as L
-from lodgewise.streaming.merge import add_counts, upsert_latest
+from lodgewise.session import stream_dir
 from tests.oracle import assert_same, duck_query
 
 CASES = [
@@ -58,14 +57,14 @@ def _run_in_two_starts(spark, table: str, root: str, order, start_job):
 
 def test_upsert_split_batches_and_restart(spark, tiny):
     def start(folder, base):
-        return L.upsert_lease_intervals(spark, folder, f"{base}/t", f"{base}/c", buckets=4, max_files=1)
+        return L.upsert_lease_intervals(spark, folder, base, max_files=1)
     got = _run_in_two_starts(spark, "lease_intervals", tiny, "loaded_at", start)
     assert_same(got, duck_query(tiny, L.LEASE_INTERVAL_UPSERT_SQL), key=["lease_interval_id"])
 
 
 def test_funnel_split_batches_and_restart(spark, tiny):
     def start(folder, base):
-        return L.stream_funnel_counts(spark, folder, base, buckets=4, max_files=1)
+        return L.stream_funnel_counts(spark, folder, base, max_files=1)
     got = _run_in_two_starts(spark, "lease_intervals", tiny, "loaded_at", start)
     assert_same(got, duck_query(tiny, L.LEAD_FUNNEL_DAILY_STREAM_SQL), key=["community_skey", "activity_date"])
 
@@ -73,40 +72,29 @@ def test_funnel_split_batches_and_restart(spark, tiny):
 def test_funnel_out_of_order_loads_move_counts(spark, odd):
     # Shuffled arrival: older versions arrive after newer ones and must not win.
     def start(folder, base):
-        return L.stream_funnel_counts(spark, folder, base, buckets=4, max_files=1)
+        return L.stream_funnel_counts(spark, folder, base, max_files=1)
     got = _run_in_two_starts(spark, "lease_intervals", odd, None, start)
     assert_same(got, duck_query(odd, L.LEAD_FUNNEL_DAILY_STREAM_SQL), key=["community_skey", "activity_date"])
 
 
 def test_daily_snapshots_late_and_shuffled_arrivals(spark, tiny):
     def start(folder, base):
-        return L.upsert_daily_snapshots(spark, folder, f"{base}/t", f"{base}/c", max_files=1).select(
+        return L.upsert_daily_snapshots(spark, folder, base, max_files=1).select(
             "floorplan_skey", "snapshot_date", "net_preleased_beds", "loaded_at")
     got = _run_in_two_starts(spark, "daily_leasing", tiny, None, start)
     assert_same(got, duck_query(tiny, L.DAILY_LEASING_STREAM_LATEST_SQL), key=["floorplan_skey", "snapshot_date"])
 
 
-def test_replayed_batch_adds_counts_once(spark):
-    target = tempfile.mkdtemp(prefix="counts-") + "/t"
-    d = spark.createDataFrame([(1, 1, 5), (2, 2, 3), (3, 1, -1)], "k bigint, bucket int, n bigint")
-    add_counts(d, target, ["k"], ["n"], "bucket", batch_id=0)
-    add_counts(d, target, ["k"], ["n"], "bucket", batch_id=0)
-    got = {r.k: r.n for r in spark.read.parquet(target).collect()}
-    assert got == {1: 5, 2: 3, 3: -1}
-    add_counts(spark.createDataFrame([(1, 1, -5)], "k bigint, bucket int, n bigint"), target, ["k"], ["n"],
-               "bucket", batch_id=1)
-    got = {r.k: r.n for r in spark.read.parquet(target).collect()}
-    assert got == {1: 0, 2: 3, 3: -1}
-
-
-def test_older_load_never_replaces_stored(spark):
-    target = tempfile.mkdtemp(prefix="upsert-") + "/t"
-    schema = "k bigint, at timestamp, v string, bucket int"
-    upsert_latest(spark.createDataFrame([(1, None, "x", 0)], schema).withColumn("at", F.current_timestamp()),
-                  target, ["k"], "at", "bucket")
-    old = spark.createDataFrame([(1, None, "old", 0)], schema).withColumn(
-        "at", F.to_timestamp(F.lit("2000-01-01")))
-    upsert_latest(old, target, ["k"], "at", "bucket")
-    upsert_latest(old, target, ["k"], "at", "bucket")
-    rows = spark.read.parquet(target).collect()
-    assert [r.v for r in rows] == ["x"]
+def test_batch_stored_twice_counts_once(spark, tiny):
+    # A stop between the write and its commit: the same loads are stored again.
+    source, base = f"{tiny}/lease_intervals.parquet", tempfile.mkdtemp(prefix="stream-")
+    L.stream_funnel_counts(spark, source, base)
+    L.latest_rows(L.funnel_versions(spark.read.parquet(source)), ["lease_interval_id"]).write.mode("append").parquet(f"{base}/loads")
+    assert_same(L.stream_funnel_counts(spark, source, base), duck_query(tiny, L.LEAD_FUNNEL_DAILY_STREAM_SQL),
+                key=["community_skey", "activity_date"])
+
+
+def test_similar_sources_have_their_own_folders(spark):
+    long = "/x" * 100 + "/loads.parquet"
+    paths = ["/d/a-b/t.parquet", "/d/a_b/t.parquet", "/p" + long, "/q" + long]
+    assert len({stream_dir(spark, "job", p) for p in paths}) == 4
