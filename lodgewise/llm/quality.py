@@ -139,4 +139,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns."""
     judged = quality_verdicts(docs.select("text", F.struct(*[docs[c] for c in docs.columns]).alias("_row")))
-    return judged.filter("kept").select("_row.*")
+    # A filter would be moved below the projection and compute the measures once per rule.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("_row"))).alias("_row")).select("_row.*")
