@@ -3,7 +3,9 @@
 Seeds are five-word shingles; of every ``SPACING`` neighbouring ones the one with
 the smallest hash is used, so equal passages choose equal seeds.  Each occurrence of a seed
 is matched with its first occurrence in the table (smallest doc_id), which keeps
-the matches of a passage in a thousand documents at a thousand.  The matches of
+the matches of a passage in a thousand documents at a thousand.  A seed that
+returns within a document is matched with the same return in the source, and with
+the first occurrence there.  The matches of
 two documents are then chained in order: a Fenwick tree over the places in the
 source finds the best chain so far to continue, and gaps on either side cost
 score.  Chains are aligned word by word, extended at both ends, and reported
@@ -47,6 +49,17 @@ def pick_seeds(hashes: np.ndarray, spacing: int) -> np.ndarray:
     return np.unique(views.argmin(axis=1) + np.arange(len(views)))
 
 
+def turns(doc: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """How often each hash has occurred before in its document."""
+    order = np.lexsort((hashes, doc))
+    new = np.ones(len(order), bool)
+    new[1:] = (doc[order][1:] != doc[order][:-1]) | (hashes[order][1:] != hashes[order][:-1])
+    count = np.arange(len(order))
+    out = np.empty(len(order), np.int64)
+    out[order] = count - np.maximum.accumulate(np.where(new, count, 0))
+    return out
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, texts in text_runs(batches, 2_000_000):
         words, counts = word_hashes(texts)
@@ -59,9 +72,14 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  zip((ends - counts).tolist(), np.maximum(ends - counts, ends - SEED_WORDS + 1).tolist())]
         at = np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)
         at = at[inside[at]]
+        turn = turns(doc[at], hashes[at])
+        again = np.flatnonzero(turn)
+        seed = np.concatenate([hashes[at] + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), hashes[at[again]]])
+        at = np.concatenate([at, at[again]])
         yield pa.RecordBatch.from_arrays([
-            pa.array(hashes[at].view(np.int64)), pa.array(ids, pa.int64()).take(pa.array(doc[at])),
-            pa.array((at - (ends - counts)[doc[at]]).astype(np.int32))], ["seed", "doc_id", "place"])
+            pa.array(seed.view(np.int64)), pa.array(ids, pa.int64()).take(pa.array(doc[at])),
+            pa.array((at - (ends - counts)[doc[at]]).astype(np.int32)), pa.array(np.arange(len(at)) >= len(turn))],
+            ["seed", "doc_id", "place", "again"])
 
 
 def chain_matches(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -182,8 +200,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     source_words, identity (share of words that agree).  Words are counted from 0.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).filter("doc_id is not null")
-    seeds = materialise(docs.mapInArrow(_seeds, "seed bigint, doc_id bigint, place int"), "seeds")
-    first = (seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("there"),
+    seeds = materialise(docs.mapInArrow(_seeds, "seed bigint, doc_id bigint, place int, again boolean"), "seeds")
+    first = (seeds.filter("not again").groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("there"),
                                        F.max("doc_id").alias("last"))
                   .filter("source_id < last").drop("last"))
     pairs = (seeds.join(first, "seed").filter("doc_id <> source_id")

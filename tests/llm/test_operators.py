@@ -153,6 +153,14 @@ def test_passages_exact_and_edited(odd_docs, odd_rows):
     assert left[90]["text"] == "" and left[0]["text"] == texts[0] and left[90]["n_chars"] == 0
 
 
+def test_passage_that_repeats_itself(spark):
+    period = " ".join(f"word{i}" for i in range(34))
+    rows = [(1, f"an opening {period} {period} {period}"), (2, f"{period} {period} {period}"), (3, f"other words {period}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    covered = {w for r in found if r["doc_id"] == 2 for w in range(r["first_word"], r["first_word"] + r["n_words"])}
+    assert covered == set(range(102)) and {r["doc_id"] for r in found} == {2}
+
+
 def test_repeated_strings_equal_brute_force(odd_docs, odd_rows):
     seen, want = set(), {}
     for doc_id, text, *_ in sorted(odd_rows):
