@@ -15,6 +15,7 @@ out, maximised by Nelder-Mead from several starts.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 
 import numpy as np
@@ -22,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgewise.functions import dates as D
+from lodgewise.plans.inputs import latest_daily_leasing
 from lodgewise.plans.leasing import community_daily_net
 from lodgewise.series.weekly import monthly_community_series, series_interpolate
 
@@ -263,7 +266,9 @@ def holt_winters(y: np.ndarray, m: int = SEASON_WEEKS, steps: int = HORIZON_WEEK
         a, b, g = 1 / (1 + np.exp(-u))
         return _hw_run(y, a, b, g, m)[0]
 
-    best = min((nelder_mead(sse, x) for x in (np.array([0.0, -2.0, -2.0]), np.array([-1.0, -3.0, 0.0]))),
+    # The error has several valleys: the best points of a coarse grid are starts too.
+    grid = sorted((np.array(u) for u in itertools.product((-5.0, -2.0, 0.0, 2.0, 5.0), repeat=3)), key=sse)[:4]
+    best = min((nelder_mead(sse, x) for x in (np.array([0.0, -2.0, -2.0]), np.array([-1.0, -3.0, 0.0]), *grid)),
                key=lambda t: t[1])
     a, b, g = (float(v) for v in 1 / (1 + np.exp(-best[0])))
     err, level, trend, season = _hw_run(y, a, b, g, m)
@@ -356,6 +361,28 @@ def holt_winters_forecast(spark: SparkSession, root: str) -> DataFrame:
                    "gamma double")
 
 
+def _monthly_hw_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    y = pdf.set_index(pd.to_datetime(pdf.month_start)).y.sort_index().asfreq("MS", fill_value=0)
+    if len(y) < 2 * 12:
+        return pd.DataFrame({"community_skey": [], "month_start": [], "forecast": [], "alpha": [], "beta": [],
+                             "gamma": [], "sse": []})
+    fit, fc = holt_winters(y.to_numpy(float), 12, HORIZON_MONTHS)
+    months = [(y.index[-1] + pd.DateOffset(months=h)).date() for h in range(1, HORIZON_MONTHS + 1)]
+    return pd.DataFrame({"community_skey": pdf.community_skey.iloc[0], "month_start": months, "forecast": fc, **fit})
+
+
+def monthly_holt_winters(spark: SparkSession, root: str) -> DataFrame:
+    """12-month additive Holt-Winters (period 12) forecasts of the monthly approved
+    leases of every community with at least two years of months, with the
+    smoothing weights and the squared error of the fit."""
+    daily = latest_daily_leasing(spark, root, ["community_skey", "approved_leases"])
+    monthly = (daily.groupBy("community_skey", D.month_start("snapshot_date").alias("month_start"))
+                    .agg(F.sum("approved_leases").alias("y")))
+    return monthly.groupBy("community_skey").applyInPandas(
+        _monthly_hw_group, "community_skey bigint, month_start date, forecast double, alpha double, beta double, "
+                           "gamma double, sse double")
+
+
 def _trend_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("date")
     dates = pd.to_datetime(pdf.date)

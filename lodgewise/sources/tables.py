@@ -7,8 +7,17 @@ scan to those columns and pushes filters into the Parquet reader.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+TABLES = [
+    "communities", "floorplans", "lease_intervals", "lease_goals", "daily_leasing", "signed_rents", "schools",
+    "enrolments", "market_properties", "market_readings", "requisitions", "staff_snapshots", "work_orders",
+    "budget_lines", "property_entries", "region", "nation", "customer", "supplier", "part", "orders", "lineitem",
+    "events", "documents", "embeddings", "pages", "benchmark", "labels", "conversations",
+]
+
 
 def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -20,7 +29,9 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def register_views(spark: SparkSession, root: str, names: list[str]) -> None:
-    """Register tables as temporary views under their own names (for SQL use)."""
-    for name in names:
-        read_table(spark, root, name).createOrReplaceTempView(name)
+def register_named_views(spark: SparkSession, root: str, text: str) -> None:
+    """Register the input tables that a SQL text mentions as temporary views under their own names."""
+    words = set(re.findall(r"\w+", text.lower()))
+    for name in TABLES:
+        if name in words:
+            read_table(spark, root, name).createOrReplaceTempView(name)
