@@ -44,7 +44,8 @@ class WordEncoder:
     """Token ids of texts by a ``tokenizers`` file whose words end at white space.
 
     Such a tokenizer gives the same ids for a text as for its words one by one,
-    so each distinct word is encoded once.
+    so each distinct word is encoded once.  It must also part letters from
+    punctuation, and keep a run of ASCII letters whole.
     """
 
     def __init__(self, path: str):
@@ -65,7 +66,13 @@ class WordEncoder:
         out = []
         for word in words:
             ids = []
-            for piece, _ in cut(word if word.isascii() else normal(word)):
+            if word.isascii() and word.isalpha():
+                pieces = [word]
+            elif word.isascii() and word[:-1].isalpha() and word[-1] in ".,":
+                pieces = [word[:-1], word[-1]]
+            else:
+                pieces = [p for p, _ in cut(word if word.isascii() else normal(word))]
+            for piece in pieces:
                 if piece not in known:
                     known[piece] = array("I", [t.id for t in merge(piece)]).tobytes()
                 ids.append(known[piece])
