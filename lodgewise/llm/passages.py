@@ -8,8 +8,10 @@ returns within a document is matched with the same return in the source, and wit
 the first occurrence there.  The matches of
 two documents are then chained in order: a Fenwick tree over the places in the
 source finds the best chain so far to continue, and gaps on either side cost
-score.  Chains are aligned word by word, extended at both ends, and reported
-when they have at least ``MIN_WORDS`` words of which four fifths agree.
+score.  A chain ends where more than ``REACH`` words lie between matches.  The
+chained stretch and ``REACH`` words on both sides of it are aligned word by word, the
+alignment is cut wherever it is unlike for long, and each part is reported when it
+has at least ``MIN_WORDS`` words of which four fifths agree.
 
 The passage stays in the document with the smallest id.  Null and empty texts
 have no passages, and rows without an id are not compared.  Repeats inside one
@@ -19,6 +21,7 @@ document are not reported.  An empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +39,9 @@ SPACING = 12
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 GAP_COST = 0.1
-MARGIN = SEED_WORDS + SPACING
-BAND = 16
+REACH = 64
+ANCHOR_WORDS = 4
+UNLIKE = 20
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -86,7 +90,8 @@ def chain_matches(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, i
     """Best collinear chains of matches as (first here, last here, first there, last there).
 
     A match is worth the words of a seed; between two matches every word on
-    either side costs ``GAP_COST``.
+    either side costs ``GAP_COST``.  Matches more than ``REACH`` words apart are
+    in different chains, and a match alone is none.
     """
     order = np.lexsort((there, here))
     x, y = here[order].tolist(), there[order].tolist()
@@ -113,11 +118,14 @@ def chain_matches(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, i
         waiting.append(j)
     used, chains = [False] * len(x), []
     for end in sorted(range(len(x)), key=lambda j: -score[j]):
-        j, first = end, -1
+        j, last = end, end
         while j >= 0 and not used[j]:
-            used[j], first, j = True, j, came[j]
-        if first >= 0 and first != end:
-            chains.append((x[first], x[end], y[first], y[end]))
+            used[j], before = True, came[j]
+            if before < 0 or used[before] or max(x[j] - x[before], y[j] - y[before]) > REACH:
+                if j != last:
+                    chains.append((x[j], x[last], y[j], y[last]))
+                last = before
+            j = before
     return chains
 
 
@@ -126,47 +134,124 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
         for doc, source, matches in zip(*(c.to_pylist() if i < 2 else c for i, c in enumerate(batch.columns))):
             pairs = matches.values
-            here, there = (pairs.field(i).to_numpy() for i in (0, 1))
+            here, there = np.unique(np.stack([pairs.field(i).to_numpy() for i in (0, 1)]), axis=1)
             for a, b, c, d in chain_matches(here, there):
-                if max(b - a, d - c) + SEED_WORDS + 2 * MARGIN >= MIN_WORDS:
-                    out.append((doc, source, a, b + SEED_WORDS, c, d + SEED_WORDS))
+                out.append((doc, source, a, b + SEED_WORDS, c, d + SEED_WORDS))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
                                              ["doc_id", "source_id", "a", "b", "c", "d"])
 
 
 def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of a stretch and of ``MARGIN`` words on both sides of it, as hashes."""
-    for batch in batches:
-        rows = batch.to_pydict()
-        hashes, counts = word_hashes(batch.column(4).cast(pa.large_string()))
-        begins = np.cumsum(counts) - counts
-        words = [hashes[s + max(0, a - MARGIN):s + min(n, b + MARGIN)].tobytes()
-                 for s, n, a, b in zip(begins.tolist(), counts.tolist(), rows["first"], rows["last"])]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words, pa.binary())],
-                                         ["chain", "is_source", "words"])
-
-
-def align(x: np.ndarray, y: np.ndarray) -> int:
-    """Words that agree in order, within a band around the diagonal.
-
-    Word by word where that is alike enough, else by dynamic programming.
+    """The words of a stretch and of ``REACH`` words on both sides of it, as 32-bit hashes."""
+    for whole in batches:
+        for at in range(0, len(whole), 256):
+            batch = whole.slice(at, 256)
+            # Rows of one document follow each other: its text is hashed once.
+            coded = batch.column(4).cast(pa.large_string()).dictionary_encode()
+            hashes, counts = word_hashes(coded.dictionary)
+            begins, of = np.cumsum(counts) - counts, coded.indices.to_numpy(zero_copy_only=False)
+            words = [hashes[s + max(0, a - REACH):s + min(n, b + REACH)].astype(np.uint32).tobytes() for s, n, a, b in
+                     zip(begins[of].tolist(), counts[of].tolist(), batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words, pa.binary())],
+                                             ["chain", "is_source", "words"])
+
+
+def common_places(x: np.ndarray, y: np.ndarray, a: int, b: int, c: int, d: int) -> list[tuple[int, int]]:
+    """Places in both texts, in order, from which ``ANCHOR_WORDS`` words agree.
+
+    They are taken from shingles that occur once in either text.  The stretches
+    a to b and c to d begin and end together.
+    """
+    hx, hy = (window_hashes(t.astype(np.uint64), ANCHOR_WORDS) for t in (x, y))
+    (ux, ix, nx), (uy, iy, ny) = (np.unique(h, return_index=True, return_counts=True) for h in (hx, hy))
+    _, px, py = np.intersect1d(ux[nx == 1], uy[ny == 1], assume_unique=True, return_indices=True)
+    i, j = ix[nx == 1][px], iy[ny == 1][py]
+    b, d = b - ANCHOR_WORDS, d - ANCHOR_WORDS
+    fits = ((i < a) & (j < c)) | ((i > a) & (i < b) & (j > c) & (j < d)) | ((i > b) & (j > d))
+    i, j = np.append(i[fits], [a, b]), np.append(j[fits], [c, d])
+    order = np.argsort(i, kind="stable")
+    i, j = i[order].tolist(), j[order].tolist()
+    # Longest run of places that rise in both texts.
+    tops: list[int] = []
+    ends: list[int] = []
+    came = []
+    for k, place in enumerate(j):
+        at = bisect_left(tops, place)
+        came.append(ends[at - 1] if at else -1)
+        tops[at:at + 1], ends[at:at + 1] = [place], [k]
+    k, out = ends[-1], []
+    while k >= 0:
+        out.append((i[k], j[k]))
+        k = came[k]
+    return out[::-1]
+
+
+def align(x: np.ndarray, y: np.ndarray, a: int, b: int, c: int, d: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Alignment of two texts in which the stretches a to b and c to d begin and end together.
+
+    Per column: whether the words agree, and the places in both texts.  Where the
+    texts shift against each other between two common places, the
+    shift is put where most words agree.
+    """
+    shift = c - a
+    first, last = max(0, -shift), min(len(x), len(y) - shift)
+    same = x[first:last] == y[first + shift:last + shift]
+    if b - a == d - c and same.mean() >= 0.95:
+        return same, np.arange(first, last), np.arange(first, last) + shift
+    places = common_places(x, y, a, b, c, d)
+    shift = places[0][1] - places[0][0]
+    i = max(0, -shift)
+    j = i + shift
+    parts = []
+
+    def straight(i: int, j: int, n: int) -> None:
+        parts.append((x[i:i + n] == y[j:j + n], np.arange(i, i + n), np.arange(j, j + n)))
+
+    for (p, q), (r, s) in zip(places, places[1:]):
+        if s - r == q - p:
+            continue
+        straight(i, j, p - i)
+        n = min(r - p, s - q)
+        before, after = x[p:p + n] == y[q:q + n], x[r - n:r] == y[s - n:s]
+        turn = int(np.argmax(np.append(0, np.cumsum(before)) + after.sum() - np.append(0, np.cumsum(after))))
+        straight(p, q, turn)
+        skipped = np.arange(abs((r - p) - (s - q)))
+        long_x = r - p > s - q
+        parts.append((np.zeros(len(skipped), bool), p + turn + skipped * long_x, q + turn + skipped * (not long_x)))
+        straight(r - n + turn, s - n + turn, n - turn)
+        i, j = r, s
+    straight(i, j, min(len(x) - i, len(y) - j))
+    return tuple(np.concatenate(c) for c in zip(*parts))
+
+
+def best_stretch(same: np.ndarray, cost: int) -> tuple[int, int]:
+    """The columns with the highest sum, where words that agree count 1 and others ``-cost``."""
+    sums = np.append(0, np.cumsum(np.where(same, 1, -cost)))
+    lowest = np.minimum.accumulate(sums)
+    end = len(same) - int(np.argmax((sums - lowest)[::-1]))
+    return int(np.argmin(sums[:end + 1])), end
+
+
+def alike_parts(same: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches of an alignment that are alike enough and long enough.
+
+    No stretch crosses ``UNLIKE`` columns of which under a quarter agree.
     """
-    if len(x) == len(y) and (same := int((x == y).sum())) >= MIN_IDENTITY * len(x):
-        return same
-    slope = len(y) / max(1, len(x))
-    width = 2 * (BAND + abs(len(x) - len(y))) + 1
-    padded = np.concatenate([np.zeros(width, np.uint64), y, np.zeros(2 * width, np.uint64)])
-    row, shift = np.zeros(width, np.int64), 0
-    for i, word in enumerate(x):
-        at = int(i * slope) - width // 2  # place in y of the first cell
-        step, shift = at - shift if i else 0, at
-        moved = np.concatenate([row[step:], np.full(step, row[-1])]) if step else row
-        diagonal = np.concatenate([row[:1] * 0 if step == 0 else row[step - 1:step], moved[:-1]])
-        inside = (np.arange(at, at + width) >= 0) & (np.arange(at, at + width) < len(y))
-        same = (padded[at + width:at + 2 * width] == word) & inside
-        row = np.maximum.accumulate(np.maximum(moved, diagonal + same))
-    return int(row.max())
+    sums = np.append(0, np.cumsum(same))
+    unlike = np.flatnonzero(sums[UNLIKE:] - sums[:-UNLIKE] < UNLIKE / 4) + UNLIKE // 2 if len(same) >= UNLIKE else []
+    edges = [-1, *unlike, len(same)]
+    todo, found = [(p + 1, q) for p, q in zip(edges, edges[1:]) if q - p > MIN_WORDS // 2], []
+    while todo:
+        p, q = todo.pop()
+        for cost in (2, 4):  # at 4, what is left agrees in four fifths at least
+            a, b = best_stretch(same[p:q], cost)
+            if same[p + a:p + b].sum() >= MIN_IDENTITY * (b - a):
+                break
+        if b - a >= MIN_WORDS:
+            found.append((p + a, p + b))
+            todo += [t for t in ((p, p + a), (p + b, q)) if t[1] - t[0] >= MIN_WORDS]
+    return sorted(found)
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,19 +259,14 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for r in batch.to_pylist():
-            x, y = (np.frombuffer(r[k], np.uint64) for k in ("here", "there"))
-            # Where the chained stretch begins in each cut-out.
-            i, j = min(r["a"], MARGIN), min(r["c"], MARGIN)
-            left = min(i, j)
-            back = np.flatnonzero(x[i - left:i][::-1] != y[j - left:j][::-1])
-            left = int(back[0]) if len(back) else left
-            p, q = i + r["b"] - r["a"], j + r["d"] - r["c"]
-            right = min(len(x) - p, len(y) - q)
-            on = np.flatnonzero(x[p:p + right] != y[q:q + right])
-            right = int(on[0]) if len(on) else right
-            x, y = x[i - left:p + right], y[j - left:q + right]
-            if max(len(x), len(y)) >= MIN_WORDS and (same := align(x, y)) >= MIN_IDENTITY * max(len(x), len(y)):
-                out.append((r["doc_id"], r["a"] - left, len(x), r["source_id"], r["c"] - left, len(y), same / max(len(x), len(y))))
+            x, y = (np.frombuffer(r[k], np.uint32) for k in ("here", "there"))
+            # Where the cut-outs begin in their texts.
+            i, j = max(0, r["a"] - REACH), max(0, r["c"] - REACH)
+            same, here, there = align(x, y, r["a"] - i, r["b"] - i, r["c"] - j, r["d"] - j)
+            for p, q in alike_parts(same):
+                a, b, c, d = here[p] + i, here[q - 1] + 1 + i, there[p] + j, there[q - 1] + 1 + j
+                if a < r["b"] and b > r["a"]:  # others belong to another chain
+                    out.append((r["doc_id"], a, b - a, r["source_id"], c, d - c, same[p:q].sum() / max(b - a, d - c)))
         if out:
             cols = list(zip(*out))
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in cols[:6]] + [pa.array(cols[6], pa.float64())],
@@ -217,7 +297,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                                      F.max(F.when(F.col("is_source"), F.col("words"))).alias("there"))
     return chains.join(sides, "chain").mapInArrow(
         _aligned, "doc_id bigint, first_word bigint, n_words bigint, source_id bigint, source_first_word bigint, "
-                  "source_words bigint, identity double")
+                  "source_words bigint, identity double").distinct()
 
 
 def repeated_document_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -161,6 +161,18 @@ def test_passage_that_repeats_itself(spark):
     assert covered == set(range(102)) and {r["doc_id"] for r in found} == {2}
 
 
+def made_up_words(rng, n):
+    return [f"w{k}" for k in rng.integers(0, 10**9, n)]
+
+
+def test_passages_around_other_text_are_found_apart(spark):
+    rng = np.random.default_rng(4)
+    header, footer = made_up_words(rng, 60), made_up_words(rng, 100)
+    rows = [(i, " ".join(header + made_up_words(rng, 150) + footer)) for i in (1, 2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["first_word"], r["n_words"], r["identity"]) for r in found) == [(2, 0, 60, 1.0), (2, 210, 100, 1.0)]
+
+
 def test_repeated_strings_equal_brute_force(odd_docs, odd_rows):
     seen, want = set(), {}
     for doc_id, text, *_ in sorted(odd_rows):
