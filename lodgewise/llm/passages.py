@@ -35,7 +35,7 @@ from lodgewise.llm.store import materialise
 from lodgewise.sources.tables import read_table
 
 SEED_WORDS = 5
-SPACING = 12
+SPACING = 6
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 GAP_COST = 0.1

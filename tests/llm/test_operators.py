@@ -173,6 +173,17 @@ def test_passages_around_other_text_are_found_apart(spark):
     assert sorted((r["doc_id"], r["first_word"], r["n_words"], r["identity"]) for r in found) == [(2, 0, 60, 1.0), (2, 210, 100, 1.0)]
 
 
+def test_edited_passages_are_found(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(100):  # every tenth word is replaced
+        passage = made_up_words(rng, 60)
+        edited = [f"changed{k}" if k % 10 == i % 10 else w for k, w in enumerate(passage)]
+        rows += [(2 * i + k, " ".join(made_up_words(rng, 40) + p + made_up_words(rng, 40))) for k, p in enumerate((passage, edited))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len({r["doc_id"] for r in found}) >= 98 and all(r["source_id"] == r["doc_id"] - 1 and r["n_words"] >= 58 for r in found)
+
+
 def test_repeated_strings_equal_brute_force(odd_docs, odd_rows):
     seen, want = set(), {}
     for doc_id, text, *_ in sorted(odd_rows):
