@@ -5,7 +5,8 @@ the smallest hash is used, so equal passages choose equal seeds.  Each occurrenc
 is matched with its first occurrence in the table (smallest doc_id), which keeps
 the matches of a passage in a thousand documents at a thousand.  A seed that
 returns within a document is matched with the same return in the source, and with
-the first occurrence there.  The matches of
+the first occurrence there.  Neighbouring seeds with different first occurrences
+are also matched together, with the first document that has both.  The matches of
 two documents are then chained in order: a Fenwick tree over the places in the
 source finds the best chain so far to continue, and gaps on either side cost
 score.  A chain ends where more than ``REACH`` words lie between matches.  The
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgewise.llm.batches import text_runs, window_hashes, word_hashes
@@ -273,6 +274,32 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              [*names, "identity"])
 
 
+def joint_matches(repeated: DataFrame) -> DataFrame:
+    """Further matches where neighbouring seeds first occur in different documents.
+
+    Two such seeds together are matched with the first document that has them
+    side by side, so a passage made of sentences that each stand alone in earlier
+    documents still meets its first full copy.  Where either document goes on
+    beyond the joint, its own matches cover the place.
+    """
+    in_text = Window.partitionBy("doc_id").orderBy("place", "seed")
+    in_source = Window.partitionBy("doc_id", "source_id").orderBy("place", "seed")
+    before = lambda c: F.lag(c).over(in_text)
+    far = lambda place: F.coalesce(F.abs(F.col("place") - place) > REACH, F.lit(True))
+    joints = (repeated.filter("not again").select("seed", "doc_id", "place", "source_id").repartition("doc_id")
+              .withColumns({"begins": far(F.lag("place").over(in_source)), "ends": far(F.lead("place").over(in_source))})
+              .select("doc_id", "place", "source_id", "begins", F.xxhash64(before("seed"), "seed").alias("joint"),
+                      before("place").alias("place_before"), before("source_id").alias("source_before"), before("ends").alias("ended"))
+              .filter((F.col("source_id") != F.col("source_before")) & F.col("begins") & F.col("ended") & ~far(F.col("place_before")))
+              .select("joint", "doc_id", "place", "place_before"))
+    first = (joints.groupBy("joint").agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("there"),
+                                         F.min_by("place_before", "doc_id").alias("there_before"), F.max("doc_id").alias("last"))
+                   .filter("source_id < last").drop("last"))
+    found = joints.join(first, "joint").filter("doc_id <> source_id")
+    both = F.array(F.struct("place", "there"), F.struct(F.col("place_before").alias("place"), F.col("there_before").alias("there")))
+    return found.select("doc_id", "source_id", F.inline(both))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per passage of a document that an earlier document has too.
 
@@ -284,9 +311,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     first = (seeds.filter("not again").groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("there"),
                                        F.max("doc_id").alias("last"))
                   .filter("source_id < last").drop("last"))
-    pairs = (seeds.join(first, "seed").filter("doc_id <> source_id")
-                  .groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "there")).alias("matches"))
-                  .filter(F.size("matches") > 1))
+    repeated = materialise(seeds.join(first, "seed"), "repeated-seeds")
+    pairs = (repeated.filter("doc_id <> source_id").select("doc_id", "source_id", "place", "there").union(joint_matches(repeated))
+                     .groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "there")).alias("matches"))
+                     .filter(F.size("matches") > 1))
     chains = materialise(pairs.mapInArrow(_chains, "doc_id bigint, source_id bigint, a bigint, b bigint, c bigint, d bigint")
                               .withColumn("chain", F.xxhash64("doc_id", "source_id", "a", "c")), "chains")
     wanted = (chains.select("chain", F.lit(False).alias("is_source"), "doc_id", F.col("a").alias("first"), F.col("b").alias("last"))

@@ -184,6 +184,16 @@ def test_edited_passages_are_found(spark):
     assert len({r["doc_id"] for r in found}) >= 98 and all(r["source_id"] == r["doc_id"] - 1 and r["n_words"] >= 58 for r in found)
 
 
+def test_passage_of_sentences_known_from_other_documents(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(0, 500, 5):
+        sentences = [made_up_words(rng, 20) for _ in range(3)]
+        rows += [(i + k, " ".join(made_up_words(rng, 40) + s + made_up_words(rng, 40))) for k, s in enumerate([*sentences, *[sum(sentences, [])] * 2])]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["source_id"], r["first_word"], r["n_words"]) for r in found} == {(i + 4, i + 3, 40, 60) for i in range(0, 500, 5)}
+
+
 def test_repeated_strings_equal_brute_force(odd_docs, odd_rows):
     seen, want = set(), {}
     for doc_id, text, *_ in sorted(odd_rows):
