@@ -4,8 +4,9 @@ A multinomial logistic regression over word unigrams and bigrams tells the
 licence families and an unknown class apart.  It is trained on pieces of the
 families' standard notices and, for the unknown class, on paragraphs of
 ``SAMPLED_DOCS`` documents.  Half of those paragraphs are held back to calibrate
-the probability that a family must reach.  A prediction counts when the
-paragraph's word pairs are also found in the family's notices.
+the probability that a family must reach.  What is judged is the stretch of a
+paragraph that matches the notices best, so a notice may stand among other words.
+A prediction counts when the word pairs of the stretch are also found in the family's notices.
 
 Paragraphs are the lines of a text.  Null and empty texts have none, and an
 empty table gives an empty result.
@@ -29,18 +30,20 @@ SAMPLED_DOCS = 300
 SAMPLED_LINES = 2_000
 PIECES_PER_FAMILY = 250
 CONFIRMED = 0.6
+SHORTEST = 4
 STRIPPED = ".,;:!?()[]{}<>\"'*#/-"
 
 # Standard notices of each family.
 NOTICES = {
     "apache-2.0": [
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
         "Licensed under the Apache License, Version 2.0.",
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "mit": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
         "SPDX-License-Identifier: MIT",
     ],
@@ -92,9 +95,11 @@ class LicenceModel:
         self.ids = {w: i for i, w in enumerate(sorted({w for found in notices.values() for n in found for w in n}))}
         pairs = {f: {self.ids[a] * len(self.ids) + self.ids[b] for n in found for a, b in zip(n, n[1:])} for f, found in notices.items()}
         # Pairs such as "of the" that other text has too prove nothing.
+        template = set().union(*pairs.values())
+        self.pairs = self.template = np.array(sorted(template))
         others = [_words(x) for x in other_lines]
         plain = {self.ids[a] * len(self.ids) + self.ids[b] for x in others for a, b in zip(x, x[1:]) if a in self.ids and b in self.ids}
-        self.pairs = np.array(sorted(set().union(*pairs.values()) - plain))
+        self.pairs = np.array(sorted(template - plain))
         self.in_family = np.array([[p in pairs[f] for f in NOTICES] for p in self.pairs.tolist()])
         # Training pieces: a notice as a whole, or a stretch of at least six of its words.
         lines, labels = [], []
@@ -148,11 +153,31 @@ class LicenceModel:
     def probabilities(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return self._softmax(self.features(words, counts) @ self.weights)
 
+    def stretch(self, words: np.ndarray) -> tuple[int, int] | None:
+        """The words of a line that match the notices best, or None if too few do.
+
+        Pairs that other text has too count neither for nor against.
+        """
+        both = (words[1:] >= 0) & (words[:-1] >= 0)
+        key = np.where(both, words[:-1] * len(self.ids) + words[1:], -1)
+        worth = np.where(np.isin(key, self.pairs), 1 - CONFIRMED, np.where(np.isin(key, self.template), 0.0, -CONFIRMED))
+        sums = np.append(0.0, np.cumsum(worth))
+        gain = sums - np.minimum.accumulate(sums)
+        end = len(worth) - int(np.argmax(gain[::-1]))
+        begin = int(np.argmin(sums[:end + 1]))
+        if gain[end] <= 0 or end - begin < min(SHORTEST, len(worth)):
+            return None
+        return begin, end + 1
+
     def confirmation(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Share of each line's word pairs that each family's notices have."""
-        of, pair = self._found_pairs(words, np.repeat(np.arange(len(counts)), counts))
+        """Share of each line's telling word pairs that each family's notices have."""
+        line = np.repeat(np.arange(len(counts)), counts)
+        of, pair = self._found_pairs(words, line)
         shared = np.stack([np.bincount(of, self.in_family[pair, k], len(counts)) for k in range(len(NOTICES))], axis=1)
-        return shared / np.maximum(counts - 1, 1)[:, None]
+        key = np.where((words[1:] >= 0) & (words[:-1] >= 0), words[:-1] * len(self.ids) + words[1:], -1)
+        common = (line[1:] == line[:-1]) & np.isin(key, self.template) & ~np.isin(key, self.pairs)
+        telling = counts - 1 - np.bincount(line[1:][common], minlength=len(counts))
+        return shared / np.maximum(telling, 1)[:, None]
 
 
 def _scan(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
@@ -167,14 +192,22 @@ def _scan(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
         words = np.array([m.ids.get(w, -1) if w else -2 for w in bare], np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
         line = np.repeat(np.arange(len(counts)), counts)[words > -2]
         words, counts = words[words > -2], np.bincount(line, minlength=len(counts))
-        # Without enough of the notices' word pairs no prediction would be confirmed.
-        backed = m.confirmation(words, counts)
-        able = backed.max(axis=1, initial=0) >= CONFIRMED
-        chance = m.probabilities(words[able[line]], counts[able])
+        # Only lines with word pairs of the notices can hold one.
+        begins = np.cumsum(counts) - counts
+        able, cuts = [], []
+        for k in np.unique(m._found_pairs(words, np.repeat(np.arange(len(counts)), counts))[0]).tolist():
+            row = words[begins[k]:begins[k] + counts[k]]
+            if found := m.stretch(row):
+                able.append(k)
+                cuts.append(row[found[0]:found[1]])
+        if not able:
+            continue
+        words, counts = np.concatenate(cuts), np.array([len(c) for c in cuts], np.int64)
+        backed, chance = m.confirmation(words, counts), m.probabilities(words, counts)
         family = chance[:, :-1].argmax(axis=1)
-        backing, top = backed[able][np.arange(len(family)), family], chance[np.arange(len(family)), family]
+        backing, top = backed[np.arange(len(family)), family], chance[np.arange(len(family)), family]
         good = (top >= m.threshold) & (backing >= CONFIRMED)
-        at = np.flatnonzero(able)[good]
+        at = np.array(able, np.int64)[good]
         doc = np.repeat(np.arange(len(ids)), per_text)[at]
         yield pa.RecordBatch.from_arrays([
             pa.array(ids, pa.int64()).take(pa.array(doc)), pa.array(at - (np.cumsum(per_text) - per_text)[doc]),

@@ -232,6 +232,20 @@ def test_licence_notices(odd_docs):
     assert [(r["paragraph"], r["family"]) for r in got] == [(0, "mit")]
 
 
+MIT_LINE = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+            "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+            "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software "
+            "is furnished to do so, subject to the following conditions:")
+
+
+def test_notice_among_other_words(spark, odd_rows):
+    # The author is made up for the test.
+    line = "Copyright (c) 2020 Example Authors. Released under the MIT License. All rights reserved."
+    rows = [(0, line), *[(i + 1, r[1]) for i, r in enumerate(odd_rows[:30])]]
+    found = licences.licence_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [(r["doc_id"], r["family"]) for r in found] == [(0, "mit")]
+
+
 def test_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "a b c d e f g h i j k"), (None, None), (1, "a b c d e f g h i j k")], "doc_id bigint, text string")
     assert minhash.near_duplicates(docs).filter("kept").count() == 3
