@@ -98,6 +98,8 @@ class LicenceModel:
         template = set().union(*pairs.values())
         self.pairs = self.template = np.array(sorted(template))
         others = [_words(x) for x in other_lines]
+        # A notice in the sample must not count as other text.
+        others = [x for x in others if self.stretch(self.coded([x])[0]) is None]
         plain = {self.ids[a] * len(self.ids) + self.ids[b] for x in others for a, b in zip(x, x[1:]) if a in self.ids and b in self.ids}
         self.pairs = np.array(sorted(template - plain))
         self.in_family = np.array([[p in pairs[f] for f in NOTICES] for p in self.pairs.tolist()])
@@ -219,7 +221,7 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     """One row per licence notice: doc_id, paragraph (line number from 0), family, probability, template_match."""
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sample = docs.filter("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLED_DOCS).select("text").collect()
-    lines = [x for r in sample for x in r["text"].split("\n") if len(x.split()) > 2 and "licen" not in x.lower()][:SAMPLED_LINES]
+    lines = [x for r in sample for x in r["text"].split("\n") if len(x.split()) > 2][:SAMPLED_LINES]
     model = docs.sparkSession.sparkContext.broadcast(LicenceModel(lines))
     return docs.mapInArrow(lambda b: _scan(b, model), "doc_id bigint, paragraph bigint, family string, probability double, template_match double")
 

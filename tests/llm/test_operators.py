@@ -238,6 +238,13 @@ MIT_LINE = ("Permission is hereby granted, free of charge, to any person obtaini
             "is furnished to do so, subject to the following conditions:")
 
 
+def test_frequent_notices_stay_known(spark, odd_rows):
+    texts = [r[1] for r in odd_rows[:30]]
+    rows = [(i, f"{MIT_LINE}\n{t}") for i, t in enumerate(texts)]
+    found = licences.licence_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(i, 0, "mit") for i in range(30)}
+
+
 def test_notice_among_other_words(spark, odd_rows):
     # The author is made up for the test.
     line = "Copyright (c) 2020 Example Authors. Released under the MIT License. All rights reserved."
