@@ -34,12 +34,16 @@ STOP_WORDS = [
 
 
 class Rule(NamedTuple):
-    """A document passes when ``low <= measure <= high`` (None: no limit)."""
+    """A document passes when ``low <= measure <= high`` (None: no limit).
+
+    A ratio to fewer than ``least`` words or lines says too little and passes.
+    """
 
     name: str
     measure: str
     low: float | None
     high: float | None
+    least: int = 0
 
 
 # Ratios are measured against words, characters in words or non-empty lines.
@@ -47,8 +51,8 @@ RULES = [
     Rule("word_length", "word_chars / n_words", 2.0, 20.0),
     Rule("symbols", "n_symbols / word_chars", None, 0.05),
     Rule("shouting", "n_shouts / n_words", None, 0.30),
-    Rule("stop_words", "n_stop_words / n_words", 0.02, None),
-    Rule("repeated_lines", "n_dup_lines / n_lines", None, 0.30),
+    Rule("stop_words", "n_stop_words / n_words", 0.02, None, 20),
+    Rule("repeated_lines", "n_dup_lines / n_lines", None, 0.30, 7),
 ]
 
 
@@ -113,7 +117,7 @@ def compile_rules(rules: list[Rule]) -> Column:
         value = top / F.nullif(bottom, F.lit(0))
         low = value < rule.low if rule.low is not None else F.lit(False)
         high = value > rule.high if rule.high is not None else F.lit(False)
-        return F.when(low | high, F.lit(rule.name))
+        return F.when((low | high) & (bottom >= rule.least), F.lit(rule.name))
     return F.array_compact(F.array(*[broken(r) for r in rules]))
 
 

@@ -54,6 +54,15 @@ def test_quality_measures(odd_docs, odd_rows):
     assert got[0]["kept"]
 
 
+def test_short_clean_texts_are_kept(spark):
+    few_words = "Fresh bread, ripe tomatoes, cold milk, green apples, brown eggs today"
+    few_lines = "Notes\nNotes\n" + " ".join(f"the word{i}" for i in range(60))
+    no_stop_words = " ".join(f"word{i}" for i in range(60))
+    rows = [(0, few_words), (1, few_lines), (2, no_stop_words)]
+    got = by_id(quality.quality_verdicts(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert [got[i]["broken_rules"] for i in range(3)] == [[], [], ["stop_words"]]
+
+
 def test_shards_are_near_equal_and_gapless(spark):
     rows = [(i, "a" * (i % 50) if i % 3 else "the same text") for i in range(3000)]
     got = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id bigint, text string"), 7).toPandas()
