@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgewise.functions import dates as D
@@ -43,3 +43,21 @@ def date_panel(entities: DataFrame, start: str | dt.date, end: str | dt.date,
                date_col: str = "date") -> DataFrame:
     """Every row of ``entities`` times every date from ``start`` to ``end``."""
     return entities.select("*", F.explode(F.sequence(_lit_date(start), _lit_date(end))).alias(date_col))
+
+
+def carried_forward(df: DataFrame, series: str, date_col: str, last_date: Column) -> DataFrame:
+    """Each row of a series once more for every following day without a row.
+
+    A row is carried to the day before the next one, but never past its academic
+    year or ``last_date``, so a missing snapshot does not look like a loss.  The
+    boolean column ``is_carried`` marks the added rows.  ``df`` has one row per
+    series and day; a series holds one calendar of rows.
+    """
+    d = F.col(date_col)
+    next_row = F.lead(d).over(Window.partitionBy(series).orderBy(date_col))
+    year_end = F.date_sub(F.add_months(D.academic_year_start(d), 12), 1)
+    until = F.greatest(d, F.least(F.coalesce(F.date_sub(next_row, 1), last_date), year_end))
+    others = [c for c in df.columns if c != date_col]
+    return (df.withColumns({"_from": d, "_until": until})
+              .select(*others, "_from", F.explode(F.sequence("_from", "_until")).alias(date_col))
+              .withColumn("is_carried", F.col(date_col) != F.col("_from")).drop("_from"))

@@ -30,15 +30,20 @@ from pyspark.sql import functions as F
 
 from lodgewise.functions import dates as D
 from lodgewise.functions.columns import digits_year, safe_div, unit_type
+from lodgewise.operators.calendar import carried_forward
 from lodgewise.operators.dimensions import resolve_current
+from lodgewise.operators.latest import latest_rows_in_series
+from lodgewise.operators.merging import join_coalesced
 from lodgewise.plans.inputs import distinct_readings, latest_daily_leasing
 from lodgewise.plans.risk import weekly_market_share
+from lodgewise.plans.targets import monthly_budgets, yearly_targets
 from lodgewise.sources.tables import read_table
 
 SUBJECT = "Subject"                 # impact of own properties in the market survey
 CURRENT_STATUS = "CURRENT"          # management status of communities still managed
 STUDENT_TYPES = ("Student Housing",)
 SUNDAY = 1                          # dayofweek() of Sunday
+LEAST_CREDIBLE_RATE = 100           # stale market readings carry rates of 0, 1 or 50
 
 
 # --------------------------------------------------------------------------- shared pieces
@@ -58,6 +63,11 @@ def shifted(col: Column | str, w: Window, k: int) -> Column:
     return F.max(c).over(w.rangeBetween(-k, -k))
 
 
+def last_snapshot_day(spark: SparkSession, root: str) -> Column:
+    """Date of the newest daily snapshot, as a scalar subquery."""
+    return read_table(spark, root, "daily_leasing", ["snapshot_date"]).select(F.max("snapshot_date")).scalar()
+
+
 def change_within_year(col: str, w: Window, k: int, date_col: str = "date") -> Column:
     """Change of a year-to-date value over the last ``k`` days.  When ``k`` days
     back lies in the previous academic year the value restarted on 1 August, so
@@ -86,7 +96,7 @@ def community_attributes(spark: SparkSession, root: str) -> DataFrame:
         "community_skey", "community_bkey",
         F.col("current_community_name").alias("community_name"),
         F.col("current_property_cd").alias("property_cd"),
-        F.lower(F.trim("current_college_name")).alias("college"),
+        F.lower(F.trim("current_college_name")).alias("college"), F.col("current_college_name").alias("college_name"),
         F.upper(F.trim("current_mgmt_status")).alias("mgmt_status"),
         F.col("current_property_type").alias("property_type"),
         F.col("current_keystone_reporting_ind").alias("keystone_reporting_ind"),
@@ -117,12 +127,13 @@ def _bed_weighted(c: str) -> Column:
 def community_sunday_leasing(spark: SparkSession, root: str) -> DataFrame:
     """Per community and Sunday: summed year-to-date leasing and rent figures.
 
-    Every shift in the weekly model is a whole number of weeks, so only Sunday
-    snapshots are read past the deduplication."""
+    A floorplan without a snapshot on a Sunday counts with its last one of the
+    academic year."""
     d = latest_daily_leasing(spark, root, [
         "community_skey", "rentable_bed_cnt", "net_preleased_beds", "new_lease_beds",
         "renewal_stay_preleased_beds", "renewal_transfer_preleased_beds", "occupied_beds", "asking_rent",
-        "signed_rent_total"])
+        "signed_rent_total"], by_floorplan=True)
+    d = carried_forward(d, "floorplan_skey", "snapshot_date", last_snapshot_day(spark, root))
     d = d.filter(F.dayofweek("snapshot_date") == SUNDAY)
     beds = F.col("rentable_bed_cnt")
     asked = F.col("asking_rent").isNotNull()
@@ -151,7 +162,9 @@ def weekly_leasing_model(spark: SparkSession, root: str, first_academic_year: in
     the 1 August restart); the prior-year figures are the Sunday 364 days
     earlier.  Market prelease comes from the newest reading of each plan in the
     Monday week closing on the Sunday, for the direct (High impact) and whole
-    market of the community's college, now and 52 weeks earlier.  The current
+    market of the community's college, now and 52 weeks earlier.  Budgeted occupancy
+    and concessions are those of the Sunday's month; the budgeted rate, the target, the
+    enrolment and the new supply are those entered for its academic year.  The current
     reporting week is the Sunday closing the last complete week of snapshots.
     """
     s = community_sunday_leasing(spark, root)
@@ -190,12 +203,15 @@ def weekly_leasing_model(spark: SparkSession, root: str, first_academic_year: in
         F.date_sub(D.week_begin(F.date_add(F.max("snapshot_date"), 1)), 1)).scalar()
 
     x = (s.join(attrs, "community_skey")
-          .select("*", D.week_begin("date").alias("week_begin"))
+          .select("*", D.week_begin("date").alias("week_begin"), D.month_start("date").alias("month_start"),
+                  D.academic_year_label("date").alias("academic_year"))
           .join(now, ["college", "week_begin"], "left")
-          .join(py, ["college", "week_begin"], "left"))
+          .join(py, ["college", "week_begin"], "left")
+          .join(monthly_budgets(spark, root), ["property_cd", "month_start"], "left")
+          .join(yearly_targets(spark, root), ["property_cd", "academic_year"], "left"))
     ay = D.academic_year_start("date")
     return x.select(
-        D.academic_year_label("date").alias("academic_year"),
+        "academic_year",
         ay.alias("academic_year_begin"),
         F.date_sub(F.add_months(ay, 12), 1).alias("academic_year_end"),
         "date", "week_begin", F.col("date").alias("week_end"),
@@ -211,6 +227,7 @@ def weekly_leasing_model(spark: SparkSession, root: str, first_academic_year: in
         "prior_year_market_beds",
         safe_div("net_leases", "total_beds").alias("prelease"),
         safe_div("market_preleased", "market_beds").alias("market_prelease"),
+        "budgeted_occupancy", "budgeted_concessions", "budgeted_rate", "target_occupancy", "fall_enrolment", "new_supply_beds",
         F.when(F.col("date") == report_sunday, "Y").otherwise("N").alias("current_week_ind"),
     )
 
@@ -242,16 +259,41 @@ def floorplan_weeks(spark: SparkSession, root: str) -> DataFrame:
         F.sum("leads").cast("bigint").alias("weekly_leads"))
 
 
+def signed_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Per floorplan and Monday week: the new leases signed in it and their rent, and
+    the average rent of all new leases signed in the academic year so far.
+
+    The week's figures are gains of year-to-date values, which restart on 1 August; the
+    first snapshot of a floorplan shows no gain."""
+    raw = read_table(spark, root, "signed_rents", ["floorplan_skey", "snapshot_date", "loaded_at", "community_skey", "new_leases",
+                                                   "new_lease_rent"])
+    s = latest_rows_in_series(raw, "floorplan_skey", ["snapshot_date"], "loaded_at")
+    w = Window.partitionBy("floorplan_skey").orderBy("snapshot_date")
+    before = F.lag("snapshot_date").over(w)
+    restarted = D.academic_year_start(before) != D.academic_year_start("snapshot_date")
+
+    def gain(c: str) -> Column:
+        return F.when(restarted, F.col(c)).otherwise(F.col(c) - F.lag(c).over(w))
+
+    s = s.select("*", gain("new_leases").alias("_leases"), gain("new_lease_rent").alias("_rent"))
+    return s.groupBy("floorplan_skey", D.week_begin("snapshot_date").alias("week_begin")).agg(
+        F.max_by("community_skey", "snapshot_date").alias("community_skey"),
+        F.sum("_leases").cast("bigint").alias("new_leases"), F.sum("_rent").alias("new_lease_rent"),
+        safe_div(F.max_by("new_lease_rent", "snapshot_date"), F.max_by("new_leases", "snapshot_date")).alias("new_lease_rate"))
+
+
 def market_by_bedrooms(spark: SparkSession, root: str) -> DataFrame:
     """Competitor market per Monday week, college and bedroom count, with 1- and
     52-week changes of rate and prelease and the 52-week change of occupancy."""
     r = _reading_frame(spark, root)
+    credible = F.when(F.col("rate") >= LEAST_CREDIBLE_RATE, F.col("rate"))
     m = r.groupBy("week_begin", "college", F.col("beds").cast("int").alias("beds")).agg(
         F.avg("miles_to_campus").alias("market_proximity"),
         F.avg(digits_year("year_built")).alias("market_vintage"),
         _bed_weighted("area_sf").alias("market_sqft"),
         _bed_weighted("rate").alias("market_rate"),
         F.min("rate").alias("min_market_rate"), F.max("rate").alias("max_market_rate"),
+        F.min(credible).alias("lowest_credible_rate"), F.max(credible).alias("highest_credible_rate"),
         F.sum("total_beds").cast("bigint").alias("market_beds"),
         _bed_weighted("prelease").alias("market_prelease"),
         _bed_weighted("occupancy").alias("market_occupancy"))
@@ -271,7 +313,9 @@ def floorplan_rates(spark: SparkSession, root: str) -> DataFrame:
     Subject prelease and occupancy are percentages of rentable beds (as the
     market's are); the new-lease rate is the week's signed rent over the week's
     net leases; weekly new leases that are zero or missing take the largest
-    positive week seen so far.  Changes are differences to the week 1 (or 52)
+    positive week seen so far.  New leases signed and their rent come from the signed
+    rents; a week that only one of the two feeds has still gets a row.  Targets are those of
+    the property's academic year.  Changes are differences to the week 1 (or 52)
     weeks earlier of the same series, null when that week is missing.
     """
     f = floorplan_weeks(spark, root)
@@ -295,15 +339,19 @@ def floorplan_rates(spark: SparkSession, root: str) -> DataFrame:
          .alias("subject_weekly_new_leases_change_1w"),
         F.sum("rentable_bed_cnt").over(Window.partitionBy("community_skey", "week_begin"))
          .cast("bigint").alias("total_community_beds"))
+    f = f.withColumn("prior_year_ytd_new_leases", shifted("new_lease_beds", w, 52))
+    f = join_coalesced(f, signed_weeks(spark, root), ["floorplan_skey", "week_begin"])
     fps = read_table(spark, root, "floorplans", ["floorplan_skey", "floorplan_name", "bedroom_cnt"])
-    attrs = community_attributes(spark, root).select("community_skey", "community_name", "college")
+    attrs = community_attributes(spark, root).select("community_skey", "community_name", "college", "college_name", "property_cd")
+    targets = yearly_targets(spark, root).select("property_cd", "academic_year", "target_occupancy", "target_rent_revenue")
     ay = D.academic_year_start("week_begin")
     ay_end = F.date_sub(F.add_months(ay, 12), 1)
     m = market_by_bedrooms(spark, root).withColumnRenamed("beds", "bedroom_cnt")
     x = (f.join(fps, "floorplan_skey", "left").join(attrs, "community_skey", "left")
-          .join(m, ["week_begin", "college", "bedroom_cnt"], "left"))
+          .join(m, ["week_begin", "college", "bedroom_cnt"], "left")
+          .withColumn("academic_year", D.academic_year_label("week_begin")).join(targets, ["property_cd", "academic_year"], "left"))
     return x.select(
-        "week_begin", "college", ay.alias("academic_year_begin"), ay_end.alias("academic_year_end"),
+        "week_begin", "college", "college_name", ay.alias("academic_year_begin"), ay_end.alias("academic_year_end"),
         F.floor(F.datediff(ay_end, F.col("week_begin")) / 7).cast("int").alias("weeks_left_in_academic_year"),
         "community_skey", "community_name", "total_community_beds", "floorplan_skey", "floorplan_name",
         F.col("bedroom_cnt").alias("beds"),
@@ -317,7 +365,8 @@ def floorplan_rates(spark: SparkSession, root: str) -> DataFrame:
         "subject_prelease", "subject_prelease_change_1w", "subject_occupancy",
         F.col("subject_weekly_new_leases").cast("bigint").alias("subject_weekly_new_leases"),
         F.col("subject_weekly_new_leases_change_1w").cast("bigint").alias("subject_weekly_new_leases_change_1w"),
-        "weekly_leads")
+        "weekly_leads", "new_leases", "new_lease_rent", "new_lease_rate", "prior_year_ytd_new_leases",
+        "lowest_credible_rate", "highest_credible_rate", "target_occupancy", "target_rent_revenue")
 
 
 # --------------------------------------------------------------------------- rate analytics
@@ -335,13 +384,18 @@ CUMULATIVE = {"total_leases": "net_preleased_beds", "new_leases": "new_lease_bed
 
 
 def floorplan_day_measures(spark: SparkSession, root: str) -> DataFrame:
-    """Per floorplan and snapshot day: year-to-date leases and rent with their
+    """Per floorplan and day: year-to-date leases and rent with their
     weekly, 30-day, 60-day and yearly changes, the asking rent and its weekly
-    change, the four funnel counts, and occupancy."""
+    change, the four funnel counts, and occupancy.
+
+    A day without a snapshot keeps the last values of the academic year; its
+    funnel counts are null."""
     d = latest_daily_leasing(spark, root, [
         "community_skey", "rentable_bed_cnt", "net_preleased_beds", "new_lease_beds",
         "renewal_stay_preleased_beds", "renewal_transfer_preleased_beds", "occupied_beds", "asking_rent",
         "signed_rent_total", *FUNNEL], by_floorplan=True).withColumnRenamed("snapshot_date", "date")
+    d = carried_forward(d, "floorplan_skey", "date", last_snapshot_day(spark, root))
+    d = d.withColumns({c: F.when(~F.col("is_carried"), F.col(c)) for c in FUNNEL})
     w = Window.partitionBy("floorplan_skey").orderBy(_day())
     cols = []
     for name, src in CUMULATIVE.items():

@@ -21,6 +21,16 @@ def _ay(ts: pd.Series) -> pd.Series:
     return ts.dt.year - (ts.dt.month < 8).astype(int)
 
 
+def _every_day(d: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
+    """Each floorplan on every day from its first snapshot on, with the last known values of the academic year."""
+    parts = []
+    for _, f in d.groupby("floorplan_skey"):
+        days = pd.date_range(f["snapshot_date"].min(), d["snapshot_date"].max(), name="snapshot_date")
+        f = f.set_index("snapshot_date")[["floorplan_skey", "community_skey", *columns]].reindex(days)
+        parts.append(f.groupby(_ay(days.to_series())).ffill().dropna(subset=["floorplan_skey"]).reset_index())
+    return pd.concat(parts, ignore_index=True)
+
+
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_weekly_model_sundays_and_weekly_leases(spark, sf, odd, which):
     root = sf if which == "sf" else odd
@@ -31,6 +41,7 @@ def test_weekly_model_sundays_and_weekly_leases(spark, sf, odd, which):
     assert (pd.to_datetime(got["date"]) < pd.Timestamp("2023-08-01")).any()  # the first snapshots are not cut off
 
     d = _latest_daily(root)
+    d = _every_day(d, ["net_preleased_beds"])
     c = d.groupby(["community_skey", "snapshot_date"], as_index=False)["net_preleased_beds"].sum()
     prev = c.assign(snapshot_date=c["snapshot_date"] + pd.Timedelta(days=7)).rename(
         columns={"net_preleased_beds": "prev"})
@@ -46,6 +57,28 @@ def test_weekly_model_sundays_and_weekly_leases(spark, sf, odd, which):
     assert flagged["date"].nunique() <= 1
 
 
+def test_a_missing_snapshot_is_no_lost_lease(spark, sf, tmp_path):
+    for f in os.listdir(sf):
+        os.symlink(os.path.join(sf, f), tmp_path / f)
+    os.remove(tmp_path / "daily_leasing.parquet")
+    d = pd.read_parquet(os.path.join(sf, "daily_leasing.parquet"))
+    gone = (d["floorplan_skey"] == d["floorplan_skey"].min()) & (pd.to_datetime(d["snapshot_date"]) == "2024-03-10")
+    d[~gone].to_parquet(tmp_path / "daily_leasing.parquet", coerce_timestamps="us")
+    day = dt.date(2024, 3, 10)
+    before, after = (RT.community_sunday_leasing(spark, str(r)).toPandas().set_index(["community_skey", "date"])
+                     for r in (sf, tmp_path))
+    community = int(d["community_skey"][gone].iloc[0]) if gone.any() else None
+    assert community is not None
+    assert after.loc[(community, day), "total_beds"] == before.loc[(community, day), "total_beds"]
+    assert after.loc[(community, day), "net_leases"] >= before.loc[(community, day - dt.timedelta(days=7)), "net_leases"]
+
+
+def test_weekly_model_has_budgets(spark, sf):
+    got = RT.weekly_leasing_model(spark, sf).toPandas()
+    assert got["budgeted_occupancy"].dropna().between(0, 1).all() and got["budgeted_occupancy"].notna().mean() > 0.5
+    assert got["budgeted_rate"].notna().any() and got["target_occupancy"].notna().any()
+
+
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_floorplan_rates_market_and_changes(spark, sf, odd, which):
     root = sf if which == "sf" else odd
@@ -103,7 +136,7 @@ def test_rate_analytics_trailing_leads_and_changes(spark, sf, odd, which):
     d["unit_type"] = np.where(d["bedroom_cnt"].notna() & d["bathroom_cnt"].notna(),
                               d["bedroom_cnt"].astype("Int64").astype(str) + "BR/"
                               + d["bathroom_cnt"].astype(float).astype(str) + "BA", None)
-    acc = d[["floorplan_skey", "snapshot_date", "community_skey", "unit_type", "net_preleased_beds"]]
+    acc = _every_day(d, ["unit_type", "net_preleased_beds"])
     base = acc
     # Trailing leads from a panel with every floorplan on every day.
     daily = d.pivot_table(index="snapshot_date", columns=["community_skey", "unit_type"], values="leads", aggfunc="sum", dropna=False)
