@@ -14,6 +14,10 @@ chained stretch and ``REACH`` words on both sides of it are aligned word by word
 alignment is cut wherever it is unlike for long, and each part is reported when it
 has at least ``MIN_WORDS`` words of which four fifths agree.
 
+The seeds are shuffled once, sorted, and read in order, and only seeds of two or more
+documents go on.  Seeds that a stretch of input repeats ``FREQUENT`` times are dealt out
+over many tasks; one of them stands for the others and brings them their source.
+
 The passage stays in the document with the smallest id.  Null and empty texts
 have no passages, and rows without an id are not compared.  Repeats inside one
 document are not reported.  An empty table gives an empty result.
@@ -43,6 +47,8 @@ GAP_COST = 0.1
 REACH = 64
 ANCHOR_WORDS = 4
 UNLIKE = 20
+FREQUENT = 64
+DEALT = 1_000  # ways in which the rows of a frequent seed are dealt out
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -81,10 +87,72 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = np.flatnonzero(turn)
         seed = np.concatenate([hashes[at] + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), hashes[at[again]]])
         at = np.concatenate([at, at[again]])
+        doc_id, again = np.array(ids, np.int64)[doc[at]], np.arange(len(at)) >= len(turn)
+        part, stands = deal_frequent(seed, doc_id, again)
         yield pa.RecordBatch.from_arrays([
-            pa.array(seed.view(np.int64)), pa.array(ids, pa.int64()).take(pa.array(doc[at])),
-            pa.array((at - (ends - counts)[doc[at]]).astype(np.int32)), pa.array(np.arange(len(at)) >= len(turn))],
-            ["seed", "doc_id", "place", "again"])
+            pa.array(seed.view(np.int64)), pa.array(part), pa.array(doc_id),
+            pa.array((at - (ends - counts)[doc[at]]).astype(np.int32)), pa.array(again), pa.array(stands)],
+            ["seed", "part", "doc_id", "place", "again", "stands"])
+
+
+def deal_frequent(seed: np.ndarray, doc_id: np.ndarray, again: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Part 0 for most rows; the rows of a frequent seed get other parts, all but the
+    first row of its smallest document, which stands for them."""
+    part, stands = np.zeros(len(seed), np.int32), np.zeros(len(seed), bool)
+    _, which, times = np.unique(seed, return_inverse=True, return_counts=True)
+    many = np.flatnonzero(times[which] > FREQUENT)
+    if len(many):
+        many = many[np.lexsort((again[many], doc_id[many], which[many]))]
+        first = np.r_[True, which[many][1:] != which[many][:-1]]
+        stands[many[first]] = True
+        rest = many[~first]
+        part[rest] = 1 + (doc_id[rest] * 31 + np.arange(len(rest))) % DEALT
+    return part, stands
+
+
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by seed, part and document, those whose seed another document has
+    too, with its first occurrence.  Rows of other parts than 0 wait for theirs."""
+    names = ["seed", "doc_id", "place", "again", "stands", "source_id", "there"]
+    key, source, held = None, (0, 0), None
+    for batch in batches:
+        seed, part, doc, place, again, stands = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        if not len(seed):
+            continue
+        new = np.r_[(seed[0], part[0]) != key, (seed[1:] != seed[:-1]) | (part[1:] != part[:-1])]
+        begin = np.maximum.accumulate(np.where(new, np.arange(len(seed)), -1))
+        at = np.maximum(begin, 0)
+        source_id, there = np.where(begin < 0, source[0], doc[at]), np.where(begin < 0, source[1], place[at])
+        other = doc != source_id
+        # The last row of a seed tells whether another document has it.
+        last = np.r_[np.flatnonzero(new)[1:] - 1, len(seed) - 1] if new.any() else np.zeros(0, np.int64)
+        opens = np.flatnonzero(new)
+        keep = other | stands | (part > 0)
+        keep[opens] |= other[last]
+        if held is not None:
+            if other[:opens[0] if len(opens) else len(seed)].any():
+                yield held
+                held = None
+            elif len(opens):
+                held = None
+        out = pa.RecordBatch.from_arrays([
+            pa.array(seed), pa.array(doc), pa.array(place), pa.array(again), pa.array(stands),
+            pa.array(source_id, mask=part > 0), pa.array(there.astype(np.int32), mask=part > 0)], names)
+        if len(opens) and not keep[opens[-1]]:  # its seed may go on in the next batch
+            held = out.slice(int(opens[-1]), 1)
+        yield out.filter(pa.array(keep))
+        key, source = (seed[-1], part[-1]), (source_id[-1], there[-1])
+
+
+def repeated_seeds(docs: DataFrame) -> DataFrame:
+    """Seeds of two or more documents: seed, doc_id, place, again, and the first occurrence as source_id and there."""
+    seeds = docs.mapInArrow(_seeds, "seed bigint, part int, doc_id bigint, place int, again boolean, stands boolean")
+    found = materialise(seeds.repartition("seed", "part").sortWithinPartitions("seed", "part", "doc_id", "again", "place").mapInArrow(
+        _repeated, "seed bigint, doc_id bigint, place int, again boolean, stands boolean, source_id bigint, there int"), "repeated-seeds")
+    columns = ["seed", "doc_id", "place", "again", "source_id", "there"]
+    brought = found.filter("stands").groupBy("seed").agg(F.first("source_id").alias("source_id"), F.first("there").alias("there"))
+    dealt = found.filter("source_id is null").drop("source_id", "there").join(brought, "seed")
+    return found.filter("source_id is not null").select(columns).union(dealt.select(columns))
 
 
 def chain_matches(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -307,11 +375,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     source_words, identity (share of words that agree).  Words are counted from 0.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).filter("doc_id is not null")
-    seeds = materialise(docs.mapInArrow(_seeds, "seed bigint, doc_id bigint, place int, again boolean"), "seeds")
-    first = (seeds.filter("not again").groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.min_by("place", "doc_id").alias("there"),
-                                       F.max("doc_id").alias("last"))
-                  .filter("source_id < last").drop("last"))
-    repeated = materialise(seeds.join(first, "seed"), "repeated-seeds")
+    repeated = repeated_seeds(docs)
     pairs = (repeated.filter("doc_id <> source_id").select("doc_id", "source_id", "place", "there").union(joint_matches(repeated))
                      .groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "there")).alias("matches"))
                      .filter(F.size("matches") > 1))
@@ -347,9 +411,12 @@ def cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """The documents with each repeated passage left only where it occurs first; ``n_chars`` follows the text."""
-    spans = (repeated_passages(docs).groupBy(F.col("doc_id").alias("_of"))
-             .agg(F.collect_list(F.struct("first_word", "n_words")).alias("_spans")))
+    """The documents with each repeated passage left only where it occurs first; ``n_chars`` follows the text.
+
+    All other columns stay as they are, whatever their names."""
+    free = "_" * (1 + max(map(len, docs.columns)))  # longer than every name in use
+    spans = (repeated_passages(docs).groupBy(F.col("doc_id").alias(f"{free}of"))
+             .agg(F.collect_list(F.struct("first_word", "n_words")).alias(free)))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -360,7 +427,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             columns[at] = pa.array(texts, batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names[:-1])
 
-    joined = docs.join(spans, docs["doc_id"] == spans["_of"], "left").select(*[docs[c] for c in docs.columns], "_spans")
+    joined = docs.join(spans, docs["doc_id"] == spans[f"{free}of"], "left").select(*[docs[c] for c in docs.columns], free)
     out = joined.mapInArrow(rewrite, docs.schema)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -203,6 +203,28 @@ def test_passage_of_sentences_known_from_other_documents(spark):
     assert {(r["doc_id"], r["source_id"], r["first_word"], r["n_words"]) for r in found} == {(i + 4, i + 3, 40, 60) for i in range(0, 500, 5)}
 
 
+def test_repeated_seeds_equal_brute_force(spark):
+    rng = np.random.default_rng(8)
+    lines = [made_up_words(rng, 12) for _ in range(2)]
+    # Frequent lines, also many times in one text, over many small batches.
+    rows = [(int(i), " ".join(sum((lines[k] for k in rng.integers(0, 2, rng.integers(1, 9))), made_up_words(rng, 9)))) for i in rng.permutation(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    seeds = docs.mapInArrow(passages._seeds, "seed bigint, part int, doc_id bigint, place int, again boolean, stands boolean").collect()
+    got = passages.repeated_seeds(docs).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    first, holders = {}, collections.defaultdict(set)
+    for r in seeds:
+        holders[r["seed"]].add(r["doc_id"])
+        if not r["again"]:
+            first[r["seed"]] = min(first.get(r["seed"], (10**9, 0)), (r["doc_id"], r["place"]))
+    want = {(r["seed"], r["doc_id"], r["place"], *first[r["seed"]]) for r in seeds
+            if len(holders[r["seed"]]) > 1 and not (r["again"] and r["doc_id"] == first[r["seed"]][0])}
+    found = {(r["seed"], r["doc_id"], r["place"], r["source_id"], r["there"]) for r in got if not (r["again"] and r["doc_id"] == r["source_id"])}
+    assert want <= found and all(len(holders[x[0]]) == 1 for x in found - want)
+    assert any(r["part"] for r in seeds) and len({r["part"] for r in seeds}) > 20
+
+
 def test_repeated_strings_equal_brute_force(odd_docs, odd_rows):
     seen, want = set(), {}
     for doc_id, text, *_ in sorted(odd_rows):
