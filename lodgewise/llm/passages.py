@@ -14,9 +14,9 @@ chained stretch and ``REACH`` words on both sides of it are aligned word by word
 alignment is cut wherever it is unlike for long, and each part is reported when it
 has at least ``MIN_WORDS`` words of which four fifths agree.
 
-The seeds are shuffled once, sorted, and read in order, and only seeds of two or more
-documents go on.  Seeds that a stretch of input repeats ``FREQUENT`` times are dealt out
-over many tasks; one of them stands for the others and brings them their source.
+The seeds are shuffled once, packed in buckets of bounded size, and only seeds of two or more
+documents go on.  When a stretch of input has a seed more than ``FREQUENT`` times, one row
+stands for the others there and brings them their source; the others go to another bucket.
 
 The passage stays in the document with the smallest id.  Null and empty texts
 have no passages, and rows without an id are not compared.  Repeats inside one
@@ -48,7 +48,8 @@ REACH = 64
 ANCHOR_WORDS = 4
 UNLIKE = 20
 FREQUENT = 64
-DEALT = 1_000  # ways in which the rows of a frequent seed are dealt out
+BUCKET_BYTES = 8_000_000  # of text whose seeds are compared at once, on average
+SEED_ROW = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("place", "<i4"), ("part", "<i4"), ("again", "?"), ("stands", "?")])
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -71,88 +72,103 @@ def turns(doc: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, texts in text_runs(batches, 2_000_000):
-        words, counts = word_hashes(texts)
-        ends = np.cumsum(counts)
-        hashes = window_hashes(words, SEED_WORDS)
-        # Windows over the whole run; those that cross from one text into the next are dropped.
-        doc = np.repeat(np.arange(len(counts)), counts)[:len(hashes)]
-        inside = np.arange(len(hashes)) + SEED_WORDS <= ends[doc]
-        found = [pick_seeds(hashes[a:b], SPACING) + a for a, b in
-                 zip((ends - counts).tolist(), np.maximum(ends - counts, ends - SEED_WORDS + 1).tolist())]
-        at = np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)
-        at = at[inside[at]]
-        turn = turns(doc[at], hashes[at])
-        again = np.flatnonzero(turn)
-        seed = np.concatenate([hashes[at] + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), hashes[at[again]]])
-        at = np.concatenate([at, at[again]])
-        doc_id, again = np.array(ids, np.int64)[doc[at]], np.arange(len(at)) >= len(turn)
-        part, stands = deal_frequent(seed, doc_id, again)
-        yield pa.RecordBatch.from_arrays([
-            pa.array(seed.view(np.int64)), pa.array(part), pa.array(doc_id),
-            pa.array((at - (ends - counts)[doc[at]]).astype(np.int32)), pa.array(again), pa.array(stands)],
-            ["seed", "part", "doc_id", "place", "again", "stands"])
-
-
-def deal_frequent(seed: np.ndarray, doc_id: np.ndarray, again: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Part 0 for most rows; the rows of a frequent seed get other parts, all but the
-    first row of its smallest document, which stands for them."""
-    part, stands = np.zeros(len(seed), np.int32), np.zeros(len(seed), bool)
-    _, which, times = np.unique(seed, return_inverse=True, return_counts=True)
+def seed_rows(ids: list[int], texts: pa.Array) -> np.ndarray:
+    """The seeds of a run of texts, with their document and place."""
+    words, counts = word_hashes(texts)
+    ends = np.cumsum(counts)
+    hashes = window_hashes(words, SEED_WORDS)
+    # Windows over the whole run; those that cross from one text into the next are dropped.
+    doc = np.repeat(np.arange(len(counts)), counts)[:len(hashes)]
+    inside = np.arange(len(hashes)) + SEED_WORDS <= ends[doc]
+    found = [pick_seeds(hashes[a:b], SPACING) + a for a, b in
+             zip((ends - counts).tolist(), np.maximum(ends - counts, ends - SEED_WORDS + 1).tolist())]
+    at = np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)
+    at = at[inside[at]]
+    turn = turns(doc[at], hashes[at])
+    again = np.flatnonzero(turn)
+    rows = np.zeros(len(at) + len(again), SEED_ROW)
+    rows["seed"][:len(at)] = (hashes[at] + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+    rows["seed"][len(at):] = hashes[at[again]].view(np.int64)
+    rows["again"][len(at):] = True
+    at = np.concatenate([at, at[again]])
+    rows["doc_id"], rows["place"] = np.array(ids, np.int64)[doc[at]], at - (ends - counts)[doc[at]]
+    set_frequent_apart(rows)
+    return rows
+
+
+def set_frequent_apart(rows: np.ndarray) -> None:
+    """Give the rows of a frequent seed a part of this run's own, all but the first row
+    of its smallest document, which stands for them."""
+    _, which, times = np.unique(rows["seed"], return_inverse=True, return_counts=True)
     many = np.flatnonzero(times[which] > FREQUENT)
     if len(many):
-        many = many[np.lexsort((again[many], doc_id[many], which[many]))]
+        many = many[np.lexsort((rows["again"][many], rows["doc_id"][many], which[many]))]
         first = np.r_[True, which[many][1:] != which[many][:-1]]
-        stands[many[first]] = True
-        rest = many[~first]
-        part[rest] = 1 + (doc_id[rest] * 31 + np.arange(len(rest))) % DEALT
-    return part, stands
+        rows["stands"][many[first]] = True
+        rows["part"][many[~first]] = 1 + hash((int(rows["doc_id"][0]), len(rows))) % (2**31 - 1)
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by seed, part and document, those whose seed another document has
-    too, with its first occurrence.  Rows of other parts than 0 wait for theirs."""
-    names = ["seed", "doc_id", "place", "again", "stands", "source_id", "there"]
-    key, source, held = None, (0, 0), None
-    for batch in batches:
-        seed, part, doc, place, again, stands = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-        if not len(seed):
-            continue
-        new = np.r_[(seed[0], part[0]) != key, (seed[1:] != seed[:-1]) | (part[1:] != part[:-1])]
-        begin = np.maximum.accumulate(np.where(new, np.arange(len(seed)), -1))
-        at = np.maximum(begin, 0)
-        source_id, there = np.where(begin < 0, source[0], doc[at]), np.where(begin < 0, source[1], place[at])
-        other = doc != source_id
-        # The last row of a seed tells whether another document has it.
-        last = np.r_[np.flatnonzero(new)[1:] - 1, len(seed) - 1] if new.any() else np.zeros(0, np.int64)
-        opens = np.flatnonzero(new)
-        keep = other | stands | (part > 0)
-        keep[opens] |= other[last]
-        if held is not None:
-            if other[:opens[0] if len(opens) else len(seed)].any():
-                yield held
-                held = None
-            elif len(opens):
-                held = None
-        out = pa.RecordBatch.from_arrays([
-            pa.array(seed), pa.array(doc), pa.array(place), pa.array(again), pa.array(stands),
-            pa.array(source_id, mask=part > 0), pa.array(there.astype(np.int32), mask=part > 0)], names)
-        if len(opens) and not keep[opens[-1]]:  # its seed may go on in the next batch
-            held = out.slice(int(opens[-1]), 1)
-        yield out.filter(pa.array(keep))
-        key, source = (seed[-1], part[-1]), (source_id[-1], there[-1])
+def first_occurrences(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows whose seed another document has too, and for each the row of its first occurrence.
+
+    Rows that stand for others stay in any case, and so do those of other parts than 0,
+    whose first occurrence is in part 0."""
+    several = np.argsort(rows["seed"])
+    equal = np.diff(rows["seed"][several]) == 0
+    rows = rows[several[np.r_[False, equal] | np.r_[equal, False] | (rows["part"] > 0)[several] | rows["stands"][several]]]
+    rows = rows[np.lexsort((rows["place"], rows["again"], rows["doc_id"], rows["part"], rows["seed"]))]
+    new = np.r_[True, (np.diff(rows["seed"]) != 0) | (np.diff(rows["part"]) != 0)][:len(rows)]
+    begin = np.flatnonzero(new)
+    source = rows[begin][np.cumsum(new) - 1]
+    other = rows["doc_id"] != source["doc_id"]
+    keep = other | rows["stands"] | (rows["part"] > 0)
+    keep[begin] |= other[np.r_[begin[1:], len(rows)][:len(begin)] - 1]  # the last row tells whether another document has the seed
+    return rows[keep], source[keep]
 
 
 def repeated_seeds(docs: DataFrame) -> DataFrame:
     """Seeds of two or more documents: seed, doc_id, place, again, and the first occurrence as source_id and there."""
-    seeds = docs.mapInArrow(_seeds, "seed bigint, part int, doc_id bigint, place int, again boolean, stands boolean")
-    found = materialise(seeds.repartition("seed", "part").sortWithinPartitions("seed", "part", "doc_id", "again", "place").mapInArrow(
-        _repeated, "seed bigint, doc_id bigint, place int, again boolean, stands boolean, source_id bigint, there int"), "repeated-seeds")
+    n_buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in text_runs(batches, 2_000_000):
+            rows = seed_rows(ids, texts)
+            mixed = (rows["seed"].view(np.uint64) ^ rows["part"].astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+            bucket = (mixed >> np.uint64(20)) % np.uint64(n_buckets)
+            order = np.argsort(bucket, kind="stable")
+            found, begin = np.unique(bucket[order], return_index=True)
+            offsets = np.append(begin, len(rows)).astype(np.int64) * SEED_ROW.itemsize
+            packed = pa.Array.from_buffers(pa.large_binary(), len(found), [None, pa.py_buffer(offsets), pa.py_buffer(rows[order].tobytes())])
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), packed.cast(pa.binary())], ["bucket", "rows"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(parts: list[bytes]) -> pa.RecordBatch:
+            rows, source = first_occurrences(np.frombuffer(b"".join(parts), SEED_ROW))
+            apart = rows["part"] > 0
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.ascontiguousarray(rows[c])) for c in ("seed", "part", "doc_id", "place", "again", "stands")]
+                + [pa.array(np.ascontiguousarray(source[c]), mask=apart) for c in ("doc_id", "place")],
+                ["seed", "part", "doc_id", "place", "again", "stands", "source_id", "there"])
+
+        bucket, held = None, []
+        for batch in batches:
+            for b, rows in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if b != bucket and held:
+                    yield found(held)
+                    held = []
+                bucket = b
+                held.append(rows)
+        if held:
+            yield found(held)
+
+    found = materialise(docs.mapInArrow(pack, "bucket bigint, rows binary").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        compare, "seed bigint, part int, doc_id bigint, place int, again boolean, stands boolean, source_id bigint, there int"), "repeated-seeds")
     columns = ["seed", "doc_id", "place", "again", "source_id", "there"]
     brought = found.filter("stands").groupBy("seed").agg(F.first("source_id").alias("source_id"), F.first("there").alias("there"))
-    dealt = found.filter("source_id is null").drop("source_id", "there").join(brought, "seed")
-    return found.filter("source_id is not null").select(columns).union(dealt.select(columns))
+    # The rows of a part come from one run of texts, so their number is bounded.
+    apart = found.filter("part > 0").groupBy("seed", "part").agg(F.collect_list(F.struct("doc_id", "place", "again")).alias("rows"))
+    apart = apart.join(brought, "seed").select("seed", "source_id", "there", F.inline("rows"))
+    return found.filter("part = 0").select(columns).union(apart.select(columns))
 
 
 def chain_matches(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -198,13 +214,31 @@ def chain_matches(here: np.ndarray, there: np.ndarray) -> list[tuple[int, int, i
     return chains
 
 
+def even_chains(pair: np.ndarray, here: np.ndarray, there: np.ndarray, n: int) -> np.ndarray:
+    """Which pairs of documents have all matches in step and close together.
+
+    Each match then continues the one before it, so the best chain has them all."""
+    order = np.lexsort((here, pair))
+    step = np.diff(here[order])
+    uneven = (np.diff((there - here)[order]) != 0) | (step * 2 * GAP_COST >= SEED_WORDS)
+    inside = np.diff(pair[order]) == 0
+    return np.bincount(pair[order][1:][inside & uneven], minlength=n) == 0
+
+
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out: list[tuple] = []
-        for doc, source, matches in zip(*(c.to_pylist() if i < 2 else c for i, c in enumerate(batch.columns))):
-            pairs = matches.values
-            here, there = np.unique(np.stack([pairs.field(i).to_numpy() for i in (0, 1)]), axis=1)
-            for a, b, c, d in chain_matches(here, there):
+        ends = np.cumsum(pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False))
+        x, y = (pc.list_flatten(batch.column(2)).field(i).to_numpy().astype(np.int64) for i in (0, 1))
+        even = even_chains(np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)), x, y, len(ends)).tolist()
+        for doc, source, begin, end, in_step in zip(*(batch.column(i).to_pylist() for i in (0, 1)), [0, *ends[:-1].tolist()], ends.tolist(), even):
+            here, there = x[begin:end], y[begin:end]
+            if in_step:
+                a, b, c, d = int(here.min()), int(here.max()), int(there.min()), int(there.max())
+                chains = [(a, b, c, d)] if b > a else []
+            else:
+                chains = chain_matches(*np.unique(np.stack([here, there]), axis=1))
+            for a, b, c, d in chains:
                 out.append((doc, source, a, b + SEED_WORDS, c, d + SEED_WORDS))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],

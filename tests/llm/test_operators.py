@@ -203,16 +203,19 @@ def test_passage_of_sentences_known_from_other_documents(spark):
     assert {(r["doc_id"], r["source_id"], r["first_word"], r["n_words"]) for r in found} == {(i + 4, i + 3, 40, 60) for i in range(0, 500, 5)}
 
 
-def test_repeated_seeds_equal_brute_force(spark):
+def test_repeated_seeds_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(8)
     lines = [made_up_words(rng, 12) for _ in range(2)]
     # Frequent lines, also many times in one text, over many small batches.
     rows = [(int(i), " ".join(sum((lines[k] for k in rng.integers(0, 2, rng.integers(1, 9))), made_up_words(rng, 9)))) for i in rng.permutation(300)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 10_000)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    seeds = docs.mapInArrow(passages._seeds, "seed bigint, part int, doc_id bigint, place int, again boolean, stands boolean").collect()
     got = passages.repeated_seeds(docs).collect()
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    seeds = passages.seed_rows([i for i, _ in rows], pa.array([t for _, t in rows], pa.large_string()))
+    seeds = [dict(zip(seeds.dtype.names, x)) for x in seeds.tolist()]
+    assert sum(r["stands"] for r in seeds) > 5
     first, holders = {}, collections.defaultdict(set)
     for r in seeds:
         holders[r["seed"]].add(r["doc_id"])
@@ -222,7 +225,15 @@ def test_repeated_seeds_equal_brute_force(spark):
             if len(holders[r["seed"]]) > 1 and not (r["again"] and r["doc_id"] == first[r["seed"]][0])}
     found = {(r["seed"], r["doc_id"], r["place"], r["source_id"], r["there"]) for r in got if not (r["again"] and r["doc_id"] == r["source_id"])}
     assert want <= found and all(len(holders[x[0]]) == 1 for x in found - want)
-    assert any(r["part"] for r in seeds) and len({r["part"] for r in seeds}) > 20
+
+
+def test_matches_in_step_make_the_same_chain():
+    rng = np.random.default_rng(9)
+    for _ in range(200):
+        here = np.cumsum(rng.integers(1, 28, rng.integers(2, 30)))
+        there = here + rng.integers(0, 50) + (rng.random(len(here)) < 0.03)
+        if passages.even_chains(np.zeros(len(here), np.int64), here, there, 1)[0]:
+            assert passages.chain_matches(here, there) == [(here[0], here[-1], there[0], there[-1])]
 
 
 def test_repeated_strings_equal_brute_force(odd_docs, odd_rows):
