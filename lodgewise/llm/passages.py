@@ -363,6 +363,10 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for r in batch.to_pylist():
             x, y = (np.frombuffer(r[k], np.uint32) for k in ("here", "there"))
+            if len(x) < 5 * REACH:
+                known = set(y.tolist())
+                if sum(w in known for w in x.tolist()) < MIN_IDENTITY * MIN_WORDS:
+                    continue  # too few words of one text are in the other at all
             # Where the cut-outs begin in their texts.
             i, j = max(0, r["a"] - REACH), max(0, r["c"] - REACH)
             same, here, there = align(x, y, r["a"] - i, r["b"] - i, r["c"] - j, r["d"] - j)
