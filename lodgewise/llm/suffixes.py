@@ -12,8 +12,13 @@ eight bytes wide; what still shares its beginning with others is ordered by
 blind tries.  Neighbours that agree over ``LENGTH`` bytes are repeats, and the
 earliest of them stays.
 
+Of equal stretches that a task reads, only the earliest is sent on to be sorted, so a
+string that many documents share does not fill one task.
+
 Null and empty texts have no bytes.  Rows without an id are not compared, and
-lose nothing.  An empty table gives an empty result.
+lose nothing.  Rows that share an id are compared like documents of their own, so a
+repeated row loses what its first copy keeps.  Further columns are ignored, and an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -199,31 +204,47 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     return rows[several], number[several]
 
 
+def later_copies(gram: np.ndarray, doc: np.ndarray, start: np.ndarray, text: pa.Array) -> np.ndarray:
+    """Marks stretches that equal an earlier one of the same anchor."""
+    code = text.dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    order = np.lexsort((start, doc, code, gram))
+    later = np.zeros(len(order), bool)
+    later[order[1:]] = (gram[order][1:] == gram[order][:-1]) & (code[order][1:] == code[order][:-1])
+    return later
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each run of strings with a shared anchor."""
-    for batch in batches:
-        for r in batch.to_pylist():
-            raw = r["text"].encode()
-            runs = r["runs"]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([x["gram"] for x in runs], pa.int64()), pa.array([r["doc_id"]] * len(runs), pa.int64()),
-                pa.array([x["start"] for x in runs], pa.int64()),
-                pa.array([raw[x["start"]:x["start"] + x["n"] + LENGTH - 1] for x in runs], pa.binary())],
-                ["gram", "doc_id", "start", "bytes"])
+    """The text of each run of strings with a shared anchor; null for a later copy, which is dealt out by its place."""
+    for whole in batches:
+        for at in range(0, len(whole), 500):
+            batch = whole.slice(at, 500)
+            per_text = pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False)
+            runs = pc.list_flatten(batch.column(2))
+            gram, start, n = (runs.field(i).to_numpy().astype(np.int64) for i in range(3))
+            doc = np.repeat(batch.column(0).to_numpy(), per_text)
+            size, cut, i = n + LENGTH - 1, [], 0
+            for raw, k in zip(batch.column(1).cast(pa.large_binary()).to_pylist(), per_text.tolist()):
+                cut += [raw[s:s + m] for s, m in zip(start[i:i + k].tolist(), size[i:i + k].tolist())]
+                i += k
+            text = pa.array(cut, pa.binary())
+            later = later_copies(gram, doc, start, text)
+            route = np.where(later, (doc * 1_000_003 + start) * np.int64(0x9E3779B97F4A7C1), gram)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(route), pa.array(gram), pa.array(doc), pa.array(start), pa.array(size),
+                 pc.if_else(pa.array(later), pa.scalar(None, pa.binary()), text)], ["route", "gram", "doc_id", "start", "size", "bytes"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte ranges (doc_id, first, last) to remove, from stretches sorted by anchor."""
+    """Byte ranges (doc_id, first, last) to remove, from stretches of which those with one anchor follow each other."""
     def found(table: pa.Table) -> pa.RecordBatch:
-        gram, doc, start = (table.column(i).to_numpy() for i in range(3))
-        text = table.column(3).combine_chunks()
+        gram, doc, start, size = (table.column(i).to_numpy() for i in range(1, 5))
+        text = table.column(5).combine_chunks()
         # Equal stretches of one anchor: all but the earliest go as a whole.
-        code = text.dictionary_encode().indices.to_numpy(zero_copy_only=False)
-        order = np.lexsort((start, doc, code, gram))
-        later = np.zeros(len(order), bool)
-        later[1:] = (gram[order][1:] == gram[order][:-1]) & (code[order][1:] == code[order][:-1])
-        size = pc.binary_length(text).to_numpy(zero_copy_only=False).astype(np.int64)
-        gone, kept = order[later], order[~later]
+        gone = text.is_null().to_numpy(zero_copy_only=False)
+        left = np.flatnonzero(~gone)
+        gone[left] = later_copies(gram[left], doc[left], start[left], text.take(pa.array(left)))
+        kept = np.flatnonzero(~gone)
+        kept = kept[np.argsort(gram[kept], kind="stable")]
         out = [(doc[gone], start[gone], start[gone] + size[gone])]
         alone = np.ones(len(kept), bool)
         alone[1:] &= gram[kept][1:] != gram[kept][:-1]
@@ -255,8 +276,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size += batch.nbytes
         if size >= BLOCK_BYTES:
             table = pa.Table.from_batches(held)
-            gram = table.column(0).to_numpy()
-            others = np.flatnonzero(gram != gram[-1])
+            route = table.column(0).to_numpy()
+            others = np.flatnonzero(route != route[-1])
             if len(others):
                 yield found(table.slice(0, int(others[-1]) + 1))
                 held = table.slice(int(others[-1]) + 1).to_batches()
@@ -294,14 +315,26 @@ def repeated_ranges(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                      .mapInArrow(_shared, "gram bigint, doc_id bigint, start int, n smallint")
                      .groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "n")).alias("runs")))
     touched = materialise(known.join(shared, "doc_id").select("doc_id", "text", "runs"), "touched")
-    ranges = (touched.mapInArrow(_stretches, "gram bigint, doc_id bigint, start bigint, bytes binary")
-                     .repartition("gram").sortWithinPartitions("gram")
+    ranges = (touched.mapInArrow(_stretches, "route bigint, gram bigint, doc_id bigint, start bigint, size bigint, bytes binary")
+                     .repartition("route").sortWithinPartitions("route")
                      .mapInArrow(_repeats, "doc_id bigint, first bigint, last bigint"))
     return touched.select("doc_id", "text"), ranges
 
 
 def without_repeated_strings(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_bytes, n_removed, n_spans (removed runs) and the digest of the bytes that stay."""
+    """Per row: doc_id, n_bytes, n_removed, n_spans (removed runs) and the digest of the bytes that stay."""
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    if docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return _remainders(docs)
+    # Rows in the order of their ids get keys of their own; written once, the keys stay.
+    keyed = materialise(docs.filter("doc_id is not null").repartitionByRange("doc_id")
+                            .sortWithinPartitions("doc_id", F.xxhash64("text")).withColumn("key", F.monotonically_increasing_id()), "keyed-rows")
+    found = _remainders(keyed.select(F.col("key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "key")
+    return keyed.select("doc_id", "key").join(found, "key").drop("key").union(_remainders(docs.filter("doc_id is null")))
+
+
+def _remainders(docs: DataFrame) -> DataFrame:
+    """``without_repeated_strings`` for rows with different ids or without one."""
     touched, ranges = repeated_ranges(docs)
     cut = (touched.join(ranges.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "doc_id")
                   .select("doc_id", "text", "ranges")

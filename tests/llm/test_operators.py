@@ -251,6 +251,17 @@ def test_repeated_strings_equal_brute_force(odd_docs, odd_rows):
     assert {i: tuple(r)[1:] for i, r in got.items()} == want
 
 
+def test_repeated_ids_are_compared_row_by_row(spark, odd_rows):
+    a, b = odd_rows[0][1], odd_rows[1][1]
+    rows = [(5, a), (5, a), (5, b), (7, "x " + b), (9, "short"), (9, "short"), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = sorted(((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"]) for r in suffixes.without_repeated_strings(docs).collect()),
+                 key=lambda x: (x[0] or 0, *x[1:]))
+    n, m = len(a.encode()), len(b.encode())
+    assert got == sorted([(None, n, 0, 0), (5, n, 0, 0), (5, n, n, 1), (5, m, 0, 0), (7, m + 2, m, 1), (9, 5, 0, 0), (9, 5, 0, 0)],
+                         key=lambda x: (x[0] or 0, *x[1:]))
+
+
 def test_blind_trie_sorts():
     rng = np.random.default_rng(3)
     strings = [bytes(rng.integers(97, 99, 12).astype(np.uint8)) for _ in range(300)]
