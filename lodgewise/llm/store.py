@@ -16,5 +16,5 @@ from lodgewise.session import ensure_work_dir
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder below ``spark.checkpoint.dir`` and read it back."""
     path = f"{ensure_work_dir(df.sparkSession)}/lodgewise/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

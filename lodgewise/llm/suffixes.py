@@ -214,7 +214,9 @@ def later_copies(gram: np.ndarray, doc: np.ndarray, start: np.ndarray, text: pa.
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each run of strings with a shared anchor; null for a later copy, which is dealt out by its place."""
+    """The text of each run of strings with a shared anchor.
+
+    A later copy has its length instead, and a number of its own in place of the anchor."""
     for whole in batches:
         for at in range(0, len(whole), 500):
             batch = whole.slice(at, 500)
@@ -230,15 +232,16 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             later = later_copies(gram, doc, start, text)
             route = np.where(later, (doc * 1_000_003 + start) * np.int64(0x9E3779B97F4A7C1), gram)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(route), pa.array(gram), pa.array(doc), pa.array(start), pa.array(size),
-                 pc.if_else(pa.array(later), pa.scalar(None, pa.binary()), text)], ["route", "gram", "doc_id", "start", "size", "bytes"])
+                [pa.array(route), pa.array(doc), pa.array(start), pa.array(size, mask=~later),
+                 pc.if_else(pa.array(later), pa.scalar(None, pa.binary()), text)], ["anchor", "doc_id", "start", "copied", "bytes"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte ranges (doc_id, first, last) to remove, from stretches of which those with one anchor follow each other."""
     def found(table: pa.Table) -> pa.RecordBatch:
-        gram, doc, start, size = (table.column(i).to_numpy() for i in range(1, 5))
-        text = table.column(5).combine_chunks()
+        gram, doc, start = (table.column(i).to_numpy() for i in range(3))
+        text = table.column(4).combine_chunks()
+        size = pc.coalesce(table.column(3), pc.binary_length(text).cast(pa.int64())).to_numpy()
         # Equal stretches of one anchor: all but the earliest go as a whole.
         gone = text.is_null().to_numpy(zero_copy_only=False)
         left = np.flatnonzero(~gone)
@@ -276,8 +279,8 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size += batch.nbytes
         if size >= BLOCK_BYTES:
             table = pa.Table.from_batches(held)
-            route = table.column(0).to_numpy()
-            others = np.flatnonzero(route != route[-1])
+            gram = table.column(0).to_numpy()
+            others = np.flatnonzero(gram != gram[-1])
             if len(others):
                 yield found(table.slice(0, int(others[-1]) + 1))
                 held = table.slice(int(others[-1]) + 1).to_batches()
@@ -315,8 +318,8 @@ def repeated_ranges(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                      .mapInArrow(_shared, "gram bigint, doc_id bigint, start int, n smallint")
                      .groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "n")).alias("runs")))
     touched = materialise(known.join(shared, "doc_id").select("doc_id", "text", "runs"), "touched")
-    ranges = (touched.mapInArrow(_stretches, "route bigint, gram bigint, doc_id bigint, start bigint, size bigint, bytes binary")
-                     .repartition("route").sortWithinPartitions("route")
+    ranges = (touched.mapInArrow(_stretches, "anchor bigint, doc_id bigint, start bigint, copied bigint, bytes binary")
+                     .repartition("anchor").sortWithinPartitions("anchor")
                      .mapInArrow(_repeats, "doc_id bigint, first bigint, last bigint"))
     return touched.select("doc_id", "text"), ranges
 
