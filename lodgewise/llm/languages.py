@@ -203,8 +203,12 @@ class LanguageNetwork:
 def train_network(labelled: DataFrame) -> LanguageNetwork | None:
     """Network for the languages in ``lang``, trained on a bounded sample of the labelled rows."""
     rows = labelled.select("doc_id", F.col("lang").cast("string")).filter("doc_id is not null and lang is not null")
-    place = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.withColumn("_place", F.row_number().over(place)).filter(F.col("_place") <= SAMPLE_DOCS)
+    # Most rows of a large language are ruled out by their draw before the rows of a language meet.
+    rows = rows.withColumn("_draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40))
+    enough = rows.groupBy("lang").agg((F.lit(8.0 * SAMPLE_DOCS) / F.count("*")).alias("_enough"))
+    place = Window.partitionBy("lang").orderBy("_draw", "doc_id")
+    chosen = (rows.join(enough, "lang").filter("_draw <= _enough")
+                  .withColumn("_place", F.row_number().over(place)).filter(F.col("_place") <= SAMPLE_DOCS))
     ids = [r["doc_id"] for r in chosen.select("doc_id").distinct().collect()]
     span = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
     begin = (F.pmod(F.xxhash64("doc_id"), span) + 1).cast("int")

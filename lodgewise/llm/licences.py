@@ -6,7 +6,10 @@ families' standard notices and, for the unknown class, on paragraphs of
 ``SAMPLED_DOCS`` documents.  Half of those paragraphs are held back to calibrate
 the probability that a family must reach.  What is judged is the stretch of a
 paragraph that matches the notices best, so a notice may stand among other words.
-A prediction counts when the word pairs of the stretch are also found in the family's notices.
+A prediction counts when the word pairs of the stretch are also found in a family's notices.
+The family that has most of them is the answer, so words such as "Lesser" or a version decide
+between families with nearly the same notice.  When they leave several families of
+one group, the group is the answer: a line that all BSD licences share is ``bsd``.
 
 Paragraphs are the lines of a text.  Null and empty texts have none, and an
 empty table gives an empty result.
@@ -49,19 +52,51 @@ NOTICES = {
     ],
     "gpl-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "lgpl-3.0": [
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
+    "lgpl-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+    ],
+    "agpl-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "Licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "gpl-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
         "SPDX-License-Identifier: GPL-2.0-only",
     ],
     "bsd-3-clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
         "Licensed under the BSD 3-Clause License.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
+    "bsd-2-clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Licensed under the BSD 2-Clause License.",
+        "SPDX-License-Identifier: BSD-2-Clause",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Licensed under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "bsl-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:",
+        "SPDX-License-Identifier: BSL-1.0",
+    ],
     "mpl-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
@@ -78,9 +113,34 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "cc-by-nd-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "cc-by-nc-sa-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "cc-by-nc-nd-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "cc-by-3.0": [
+        "Licensed under CC BY 3.0.",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+    ],
+    "cc-by-sa-3.0": [
+        "Licensed under CC BY-SA 3.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+    ],
 }
 
 
+def group_of(family: str) -> str:
+    """Families of one group differ by version or by a clause: ``gpl-2.0`` and ``gpl-3.0`` are ``gpl``."""
+    return family.split("-")[0]
+
+
 def _words(line: str) -> list[str]:
     return [w for w in (x.strip(STRIPPED) for x in line.lower().split()) if w]
 
@@ -119,7 +179,7 @@ class LicenceModel:
         for _ in range(300):  # gradient descent with a small penalty
             weights += 3.0 * (x.T @ (y - self._softmax(x @ weights)) / len(x) * 10 - 1e-4 * weights)
         self.weights = weights
-        held_back = self.probabilities(*self.coded(others[1::2]))[:, :-1].max(axis=1) if len(others) > 1 else np.zeros(1)
+        held_back = 1 - self.probabilities(*self.coded(others[1::2]))[:, -1] if len(others) > 1 else np.zeros(1)
         self.threshold = float(np.clip(np.quantile(held_back, 0.999), 0.5, 0.9))
 
     @staticmethod
@@ -181,6 +241,15 @@ class LicenceModel:
         telling = counts - 1 - np.bincount(line[1:][common], minlength=len(counts))
         return shared / np.maximum(telling, 1)[:, None]
 
+    def named(self, backed: np.ndarray, chance: np.ndarray) -> list[str]:
+        """The family with most of each line's word pairs, or the group of those that share the first place."""
+        names = []
+        for backing, likely in zip(backed, chance):
+            first = np.flatnonzero(backing >= backing.max() - 1e-9)
+            groups = {group_of(self.families[k]) for k in first}
+            names.append(groups.pop() if len(first) > 1 and len(groups) == 1 else self.families[first[likely[first].argmax()]])
+        return names
+
 
 def _scan(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     m: LicenceModel = model.value
@@ -206,19 +275,19 @@ def _scan(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
             continue
         words, counts = np.concatenate(cuts), np.array([len(c) for c in cuts], np.int64)
         backed, chance = m.confirmation(words, counts), m.probabilities(words, counts)
-        family = chance[:, :-1].argmax(axis=1)
-        backing, top = backed[np.arange(len(family)), family], chance[np.arange(len(family)), family]
+        backing, top = backed.max(axis=1), 1 - chance[:, -1]
         good = (top >= m.threshold) & (backing >= CONFIRMED)
         at = np.array(able, np.int64)[good]
         doc = np.repeat(np.arange(len(ids)), per_text)[at]
         yield pa.RecordBatch.from_arrays([
             pa.array(ids, pa.int64()).take(pa.array(doc)), pa.array(at - (np.cumsum(per_text) - per_text)[doc]),
-            pa.array([m.families[k] for k in family[good]], pa.string()), pa.array(top[good]), pa.array(backing[good])],
+            pa.array(m.named(backed[good], chance[good]), pa.string()), pa.array(top[good]), pa.array(backing[good])],
             ["doc_id", "paragraph", "family", "probability", "template_match"])
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
-    """One row per licence notice: doc_id, paragraph (line number from 0), family, probability, template_match."""
+    """One row per licence notice: doc_id, paragraph (line number from 0), family (or its group),
+    probability (that it is a notice at all) and template_match."""
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sample = docs.filter("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLED_DOCS).select("text").collect()
     lines = [x for r in sample for x in r["text"].split("\n") if len(x.split()) > 2][:SAMPLED_LINES]

@@ -4,8 +4,8 @@ Documents are ordered by a hash of their text, then by a hash of their id, so
 equal texts lie side by side.  Boundaries between shards are found by probing:
 each round counts the exact bytes in 4,096 intervals of the key range that still
 holds a boundary, and goes on inside the interval that the boundary falls in
-until the bytes below it are within the tolerance.  A group of equal texts is
-divided only when it is too large for that.  After the last round each row's
+until the bytes below it are within the tolerance.  A group of equal texts stays in one
+shard, unless that would move a boundary by more than ``GROUP_TOLERANCE`` of a shard.  After the last round each row's
 shard is a comparison with the final splitters, and the rows move once.
 
 A null text counts as no bytes.  Rows without an id are ordered as one group.
@@ -27,6 +27,7 @@ KEY_BITS = 60
 STEP_BITS = 12
 STEPS = KEY_BITS // STEP_BITS
 TOLERANCE = 0.005
+GROUP_TOLERANCE = 0.01
 ROWS_PER_CELL = 200_000
 MIN_CELLS = 64
 
@@ -79,7 +80,8 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float = TOLERANCE) -
                     break
                 below += r["bytes"]
             under, over = target - below, below + r["bytes"] - target
-            if min(under, over) <= allowed or r["n"] == 1 or level == 2 * STEPS:
+            near = allowed if level < STEPS else max(allowed, GROUP_TOLERANCE * total / shards)
+            if min(under, over) <= near or r["n"] == 1 or level == 2 * STEPS:
                 at = (r["p"], r["q"]) if under <= over else _after(r["p"], r["q"], level)
                 found[j] = _full_key(at, level)
                 del still_open[j]

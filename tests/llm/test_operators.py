@@ -306,6 +306,46 @@ def test_notice_among_other_words(spark, odd_rows):
     assert [(r["doc_id"], r["family"]) for r in found] == [(0, "mit")]
 
 
+HEADER = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+          "the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+
+
+def test_families_with_nearly_the_same_notice(spark, odd_rows):
+    lines = {
+        HEADER.format("library", ":", "Lesser ", ",", "3"): "lgpl-3.0", HEADER.format("library", ";", "Lesser ", ";", "2.1"): "lgpl-2.1",
+        HEADER.format("program", ":", "Affero ", ",", "3"): "agpl-3.0", HEADER.format("program", ";", "", ";", "2"): "gpl-2.0",
+        HEADER.format("program", ":", "", ",", "3"): "gpl-3.0",
+        "Distributed under the Boost Software License, Version 1.0.": "bsl-1.0", MIT_LINE: "mit",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation "
+        "covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software": "bsl-1.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:": "bsd",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products": "bsd-3-clause",
+        "Licensed under the BSD 2-Clause License.": "bsd-2-clause",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": "cc-by-3.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by-4.0",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "cc-by-nd-4.0"}
+    rows = [(i, t) for i, t in enumerate(lines)] + [(100 + i, r[1]) for i, r in enumerate(odd_rows[:30])]
+    found = licences.licence_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    got = {list(lines)[r["doc_id"]]: r["family"] for r in found if r["doc_id"] < 100}
+    assert got == lines and all(r["doc_id"] < 100 for r in found)
+
+
+def test_shards_keep_equal_texts_together(spark):
+    rng = np.random.default_rng(3)
+    texts = ["".join(map(chr, rng.integers(97, 123, rng.integers(0, 60)))) for _ in range(4000)]
+    rows = [(i, texts[i // 2] if i < 4000 else texts[i - 4000 + 2000] if i % 9 else None) for i in range(6000)]
+    got = {r["doc_id"]: r for r in sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id bigint, text string"), 5).collect()}
+    shards = collections.defaultdict(set)
+    for i, text in rows:
+        raw = (text or "").encode()
+        assert (got[i]["size"], got[i]["text_crc32"]) == (len(raw) + 16, zlib.crc32(raw))
+        shards[text or ""].add(got[i]["shard"])
+    assert all(len(s) == 1 for t, s in shards.items() if t)
+    size = np.bincount([r["shard"] for r in got.values()], [r["size"] for r in got.values()])
+    assert size.max() - size.min() <= 0.03 * size.mean()
+
+
 def test_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "a b c d e f g h i j k"), (None, None), (1, "a b c d e f g h i j k")], "doc_id bigint, text string")
     assert minhash.near_duplicates(docs).filter("kept").count() == 3
