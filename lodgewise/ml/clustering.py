@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewise.plans.leasing import Z_NAMES, weekly_normalised
-from lodgewise.sources.sinks import write_table
+from lodgewise.sources.sinks import latest_version, write_table
 from lodgewise.sources.tables import read_table
 
 Z_FEATURES = list(Z_NAMES.values())
@@ -129,19 +129,13 @@ def _kmeans_group(pdf: pd.DataFrame) -> pd.DataFrame:
     k = elbow_k([v for _, v, _ in path])
     lab = path[k - 1][2]
     return pd.DataFrame({"floorplan_skey": pdf.floorplan_skey.to_numpy(), "week_begin": pdf.week_begin.to_numpy(),
-                         "community_skey": pdf.community_skey.to_numpy(), "cluster": lab.astype("int32"),
-                         "k": np.full(len(pdf), k, dtype="int32")})
+                         "community_skey": pdf.community_skey.to_numpy(), "bedroom_cnt": pdf.bedroom_cnt.to_numpy(),
+                         "bathroom_cnt": pdf.bathroom_cnt.to_numpy(), "cluster": lab.astype("int32"),
+                         "k": np.full(len(pdf), k, dtype="int32"), "inertia": [[float(v) for _, v, _ in path]] * len(pdf)})
 
 
-def _elbow_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = _in_key_order(pdf)
-    x = pdf[Z_FEATURES].to_numpy(dtype=float)
-    path = kmeans_path(x)
-    head = pdf.iloc[0]
-    return pd.DataFrame({"community_skey": [head.community_skey] * len(path),
-                         "bedroom_cnt": [head.bedroom_cnt] * len(path),
-                         "bathroom_cnt": [head.bathroom_cnt] * len(path),
-                         "k": [k for k, _, _ in path], "inertia": [v for _, v, _ in path]})
+FITS = "floorplan_cluster_fits"
+ASSIGNED = ["floorplan_skey", "week_begin", "community_skey", "cluster", "k"]
 
 
 def floorplan_kmeans(spark: SparkSession, root: str) -> DataFrame:
@@ -149,15 +143,24 @@ def floorplan_kmeans(spark: SparkSession, root: str) -> DataFrame:
     type, k by the elbow rule; written as the cluster assignments table."""
     pts = clustering_points(spark, root)
     out = pts.groupBy(*GROUP).applyInPandas(
-        _kmeans_group, "floorplan_skey bigint, week_begin date, community_skey bigint, cluster int, k int")
-    return write_table(out, "floorplan_clusters", root)
+        _kmeans_group, "floorplan_skey bigint, week_begin date, community_skey bigint, bedroom_cnt int, bathroom_cnt double, "
+                       "cluster int, k int, inertia array<double>")
+    return write_table(out, FITS, root).select(ASSIGNED)
+
+
+def latest_fits(spark: SparkSession, root: str) -> DataFrame:
+    """The clusters written last, with each group's inertia for every k; fitted now if there are none."""
+    try:
+        return spark.read.parquet(latest_version(spark, FITS, root))
+    except FileNotFoundError:
+        floorplan_kmeans(spark, root)
+        return spark.read.parquet(latest_version(spark, FITS, root))
 
 
 def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
     """Within-cluster sum of squares for k = 1..9 per community and unit type."""
-    pts = clustering_points(spark, root)
-    return pts.groupBy(*GROUP).applyInPandas(
-        _elbow_group, "community_skey bigint, bedroom_cnt int, bathroom_cnt double, k int, inertia double")
+    groups = latest_fits(spark, root).groupBy(*GROUP).agg(F.first("inertia").alias("inertia"))
+    return groups.select(*GROUP, F.posexplode("inertia").alias("k", "inertia")).withColumn("k", F.col("k") + 1)
 
 
 # --------------------------------------------------------------------------- profiles and checks
@@ -182,7 +185,7 @@ def cluster_profile_frame(assigned: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def cluster_profile(spark: SparkSession, root: str) -> DataFrame:
-    return cluster_profile_frame(floorplan_kmeans(spark, root), clustering_points(spark, root))
+    return cluster_profile_frame(latest_fits(spark, root), clustering_points(spark, root))
 
 
 def cluster_overlap_frame(assigned: DataFrame) -> DataFrame:
@@ -197,7 +200,7 @@ def cluster_overlap_frame(assigned: DataFrame) -> DataFrame:
 
 
 def cluster_overlap_check(spark: SparkSession, root: str) -> DataFrame:
-    return cluster_overlap_frame(floorplan_kmeans(spark, root))
+    return cluster_overlap_frame(latest_fits(spark, root))
 
 
 # --------------------------------------------------------------------------- Ward (numpy, one group)

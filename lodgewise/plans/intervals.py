@@ -121,7 +121,10 @@ def category_encoding(spark: SparkSession, root: str) -> DataFrame:
     mapping = freq.select("source", "freq", (F.row_number().over(Window.orderBy("source")) - 1).cast("int")
                           .alias("code"))
     mapping = write_table(mapping, "lead_source_codes", root)
-    return src.join(mapping, "source").select("lease_interval_id", "source", "code", "freq")
+    # One map value holds the few sources, so the intervals are not moved to meet them.
+    codes = mapping.select(F.map_from_entries(F.collect_list(F.struct("source", F.struct("code", "freq"))))).scalar()
+    found = F.element_at(codes, F.col("source"))
+    return src.select("lease_interval_id", "source", found["code"].alias("code"), found["freq"].alias("freq"))
 
 
 def one_hot(df: DataFrame, code_col: str, n_codes: int, prefix: str = "is_") -> DataFrame:
