@@ -47,6 +47,7 @@ GAP_COST = 0.1
 REACH = 64
 ANCHOR_WORDS = 4
 UNLIKE = 20
+STRETCH_PARTS = 16
 FREQUENT = 64
 BUCKET_BYTES = 8_000_000  # of text whose seeds are compared at once, on average
 SEED_ROW = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("place", "<i4"), ("part", "<i4"), ("again", "?"), ("stands", "?")])
@@ -246,17 +247,17 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of a stretch and of ``REACH`` words on both sides of it, as 32-bit hashes."""
+    """The words of each wanted stretch and of ``REACH`` words on both sides of it, as 32-bit hashes."""
     for whole in batches:
         for at in range(0, len(whole), 256):
             batch = whole.slice(at, 256)
-            # Rows of one document follow each other: its text is hashed once.
-            coded = batch.column(4).cast(pa.large_string()).dictionary_encode()
-            hashes, counts = word_hashes(coded.dictionary)
-            begins, of = np.cumsum(counts) - counts, coded.indices.to_numpy(zero_copy_only=False)
+            hashes, counts = word_hashes(batch.column(1).cast(pa.large_string()))
+            per_text = pc.list_value_length(batch.column(0)).to_numpy(zero_copy_only=False)
+            wanted = pc.list_flatten(batch.column(0))
+            begins, sizes = (np.repeat(x, per_text).tolist() for x in (np.cumsum(counts) - counts, counts))
             words = [hashes[s + max(0, a - REACH):s + min(n, b + REACH)].astype(np.uint32).tobytes() for s, n, a, b in
-                     zip(begins[of].tolist(), counts[of].tolist(), batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words, pa.binary())],
+                     zip(begins, sizes, wanted.field(2).to_pylist(), wanted.field(3).to_pylist())]
+            yield pa.RecordBatch.from_arrays([wanted.field(0), wanted.field(1), pa.array(words, pa.binary())],
                                              ["chain", "is_source", "words"])
 
 
@@ -421,7 +422,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                               .withColumn("chain", F.xxhash64("doc_id", "source_id", "a", "c")), "chains")
     wanted = (chains.select("chain", F.lit(False).alias("is_source"), "doc_id", F.col("a").alias("first"), F.col("b").alias("last"))
                     .union(chains.select("chain", F.lit(True), "source_id", "c", "d")))
-    cut = (wanted.join(docs, "doc_id").select("chain", "is_source", "first", "last", "text")
+    # A text meets all its stretches at once, or a part of them, so the source of many passages is not copied for each.
+    wanted = (wanted.groupBy("doc_id", F.pmod("chain", F.lit(STRETCH_PARTS)))
+                    .agg(F.collect_list(F.struct("chain", "is_source", "first", "last")).alias("wanted")))
+    cut = (wanted.join(docs, "doc_id").select("wanted", "text")
                  .mapInArrow(_cut_words, "chain bigint, is_source boolean, words binary"))
     sides = cut.groupBy("chain").agg(F.max(F.when(~F.col("is_source"), F.col("words"))).alias("here"),
                                      F.max(F.when(F.col("is_source"), F.col("words"))).alias("there"))
