@@ -249,9 +249,10 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each wanted stretch and of ``REACH`` words on both sides of it, as 32-bit hashes."""
     for whole in batches:
+        texts = whole.column(1).cast(pa.large_string())
         for at in range(0, len(whole), 256):
             batch = whole.slice(at, 256)
-            hashes, counts = word_hashes(batch.column(1).cast(pa.large_string()))
+            hashes, counts = word_hashes(texts.slice(at, 256))
             per_text = pc.list_value_length(batch.column(0)).to_numpy(zero_copy_only=False)
             wanted = pc.list_flatten(batch.column(0))
             begins, sizes = (np.repeat(x, per_text).tolist() for x in (np.cumsum(counts) - counts, counts))

@@ -218,6 +218,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A later copy has its length instead, and a number of its own in place of the anchor."""
     for whole in batches:
+        texts = whole.column(1).cast(pa.large_binary())
         for at in range(0, len(whole), 500):
             batch = whole.slice(at, 500)
             per_text = pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False)
@@ -225,7 +226,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gram, start, n = (runs.field(i).to_numpy().astype(np.int64) for i in range(3))
             doc = np.repeat(batch.column(0).to_numpy(), per_text)
             size, cut, i = n + LENGTH - 1, [], 0
-            for raw, k in zip(batch.column(1).cast(pa.large_binary()).to_pylist(), per_text.tolist()):
+            for raw, k in zip(texts.slice(at, 500).to_pylist(), per_text.tolist()):
                 cut += [raw[s:s + m] for s, m in zip(start[i:i + k].tolist(), size[i:i + k].tolist())]
                 i += k
             text = pa.array(cut, pa.binary())

@@ -162,6 +162,19 @@ def test_passages_exact_and_edited(odd_docs, odd_rows):
     assert left[90]["text"] == "" and left[0]["text"] == texts[0] and left[90]["n_chars"] == 0
 
 
+def test_cut_words_of_many_texts():
+    rng = np.random.default_rng(2)
+    texts = [" ".join(made_up_words(rng, 200 + i % 7)) for i in range(600)]
+    wanted = [[{"chain": 2 * i + k, "is_source": bool(k), "first": 90 + k, "last": 99} for k in range(i % 3)] for i in range(600)]
+    kind = pa.list_(pa.struct([("chain", pa.int64()), ("is_source", pa.bool_()), ("first", pa.int64()), ("last", pa.int64())]))
+    batch = pa.RecordBatch.from_arrays([pa.array(wanted, kind), pa.array(texts)], ["wanted", "text"])
+    got = {r["chain"]: r["words"] for b in passages._cut_words(iter([batch])) for r in b.to_pylist()}
+    for i, text in enumerate(texts):
+        hashes = passages.word_hashes(pa.array([text], pa.large_string()))[0].astype(np.uint32)
+        for k in range(i % 3):
+            assert got[2 * i + k] == hashes[90 + k - passages.REACH:99 + passages.REACH].tobytes()
+
+
 def test_passage_that_repeats_itself(spark):
     period = " ".join(f"word{i}" for i in range(34))
     rows = [(1, f"an opening {period} {period} {period}"), (2, f"{period} {period} {period}"), (3, f"other words {period}")]
