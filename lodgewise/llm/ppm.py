@@ -40,8 +40,8 @@ ORDER = 6
 NEAR = 3
 DISCOUNT = 0.5
 FREQUENT_WORDS, FREQUENT_STRINGS = 500_000, 4_000_000
-RUN_BYTES = 4_000_000
-HELD_STRINGS = 6_000_000
+RUN_BYTES = 2_000_000
+HELD_STRINGS = 3_000_000
 END = "\n"
 
 
@@ -80,7 +80,7 @@ def _strings(cut: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     windows = np.ndarray(int(lengths.sum()) - 7, ">i8", running.buffers()[2], strides=(1,))
     inside = np.ones(len(windows) + 7, bool)
     inside[((np.cumsum(lengths) - lengths)[:, None] + np.arange(7)).ravel()] = False
-    return _last(windows[inside[7:]].astype(np.int64), ORDER + 1), np.repeat(np.arange(len(lengths)), lengths - 7)
+    return _last(windows[inside[7:]].astype(np.int64), ORDER + 1), np.repeat(np.arange(len(lengths), dtype=np.int32), lengths - 7)
 
 
 def is_training(doc_id: int | None) -> bool:
@@ -97,11 +97,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _merge(parts: list[tuple]) -> list[tuple]:
     """One table of distinct strings with their counts from several sorted ones."""
-    strings, n, times = (np.concatenate(x) for x in zip(*parts))
+    strings = np.concatenate([p[0] for p in parts])
     order = np.argsort(strings, kind="stable")
     strings = strings[order]
     first = np.flatnonzero(np.diff(strings, prepend=-1))
-    return [(strings[first], np.add.reduceat(n[order], first), np.add.reduceat(times[order], first))]
+    return [(strings[first], *[np.add.reduceat(np.concatenate([p[i] for p in parts])[order], first, dtype=np.int32) for i in (1, 2)])]
 
 
 def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,7 @@ def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def rows() -> Iterator[pa.RecordBatch]:
         for table in held:
             for at in range(0, len(table[0]), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(x[at:at + 100_000]) for x in table], ["string", "n", "times"])
+                yield pa.RecordBatch.from_arrays([pa.array(x[at:at + 100_000].astype(np.int64)) for x in table], ["string", "n", "times"])
 
     for ids, texts in text_runs(batches, RUN_BYTES):
         strings, of = _strings(_cut(texts))
@@ -118,7 +118,8 @@ def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for part, learnt in ((strings[trained], 1), (strings[~trained], 0)):
             if len(part):
                 distinct, times = np.unique(part, return_counts=True)
-                held.append((distinct, times * learnt, times))
+                times = times.astype(np.int32)
+                held.append((distinct, times * np.int32(learnt), times))
         if sum(len(x[0]) for x in held) > HELD_STRINGS:
             held = _merge(held)
             if len(held[0][0]) > HELD_STRINGS // 2:
