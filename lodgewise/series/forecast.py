@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgewise.functions import dates as D
+from lodgewise.operators.fitting import groups_to_fit
 from lodgewise.plans.inputs import latest_daily_leasing
 from lodgewise.plans.leasing import community_daily_net
 from lodgewise.series.weekly import monthly_community_series, series_interpolate
@@ -209,6 +210,42 @@ def _seasonal_polys(phi, theta, sphi, stheta, s):
     return ar, ma
 
 
+def _arma11_autocovariance(phi: float, theta: float, lags: int) -> np.ndarray:
+    """Autocovariances 0..lags of an ARMA(1,1) series with innovation variance 1."""
+    out = np.full(lags + 1, phi)
+    out[:2] = 1 + 2 * phi * theta + theta * theta, (1 + phi * theta) * (phi + theta)
+    out[1:] = np.multiply.accumulate(out[1:])
+    return out / (1 - phi * phi)
+
+
+def seasonal_loglik(z: np.ndarray, phi: float, theta: float, sphi: float, stheta: float, s: int) -> float:
+    """The log-likelihood of ``arma_filter`` for the seasonal model, from the covariance matrix of ``z``.
+
+    The series is an ARMA(1,1) filter at lag 1 after one at lag s, so its
+    autocovariance is the sum of the seasonal one times the regular one at every
+    multiple of s.  Multiples beyond the lag are geometric series with a closed
+    sum.  A monthly history is short: one small factorisation is far cheaper than
+    a filter with s + 2 states."""
+    n = len(z)
+    h = np.arange(n)
+    season = h // s
+    regular = _arma11_autocovariance(phi, theta, n + s)
+    seasonal = _arma11_autocovariance(sphi, stheta, (n - 1) // s + 1)
+    rest = seasonal[1] / (1 - sphi * phi ** s)
+    gamma = rest * (regular[h + s] + sphi ** season * regular[s * (season + 1) - h])
+    for k in range((n - 1) // s + 1):
+        gamma[s * k:] += seasonal[k] * regular[: n - s * k]
+    try:
+        root = np.linalg.cholesky(gamma[np.abs(h[:, None] - h)])
+    except np.linalg.LinAlgError:
+        return -math.inf
+    e = np.linalg.solve(root, z)
+    sigma2 = float(e @ e) / n
+    if not sigma2 > 0:
+        return -math.inf
+    return -0.5 * n * (math.log(2 * math.pi) + 1 + math.log(sigma2)) - float(np.log(root.diagonal()).sum())
+
+
 def sarima_forecast(y: np.ndarray, s: int = 12, steps: int = HORIZON_MONTHS) -> tuple[dict, np.ndarray]:
     """Seasonal ARIMA (1,1,1)(1,1,1,s) by exact likelihood on the regular and
     seasonal differences, forecast ``steps`` ahead and integrated back."""
@@ -217,8 +254,7 @@ def sarima_forecast(y: np.ndarray, s: int = 12, steps: int = HORIZON_MONTHS) ->
     fit = {"phi": 0.0, "theta": 0.0, "sphi": 0.0, "stheta": 0.0, "sigma2": 0.0, "loglik": math.nan}
     if len(w) >= 2 and not np.allclose(w, 0):
         def nll(u):
-            ar, ma = _seasonal_polys(*_squash(u), s)
-            ll, *_ = arma_filter(w, ar, ma)
+            ll = seasonal_loglik(w, *_squash(u).tolist(), s)
             return -ll if np.isfinite(ll) else 1e300
         starts = [np.zeros(4), np.array([0.5, -0.5, 0.3, -0.3]), np.array([-0.5, 0.5, -0.3, 0.3])]
         best = min((nelder_mead(nll, x) for x in starts), key=lambda t: t[1])
@@ -318,7 +354,7 @@ def arima_forecast(spark: SparkSession, root: str) -> DataFrame:
     """12-week ARIMA(1,1,1) forecasts of every floorplan's weekly lease series
     (filled weekly series, floorplans with at least 20 weeks)."""
     s = series_interpolate(spark, root)
-    return s.groupBy("floorplan_skey").applyInPandas(
+    return groups_to_fit(s, "floorplan_skey").applyInPandas(
         _arima_group, "floorplan_skey bigint, week_begin date, forecast double")
 
 
@@ -337,7 +373,7 @@ def seasonal_arima_forecast(spark: SparkSession, root: str) -> DataFrame:
     """12-month seasonal ARIMA (1,1,1)(1,1,1,12) forecasts of each community's
     monthly approved leases, with the fit's log-likelihood."""
     m = monthly_community_series(spark, root, None, None)
-    return m.groupBy("community_skey").applyInPandas(
+    return groups_to_fit(m, "community_skey").applyInPandas(
         _sarima_group, "community_skey bigint, month_start date, forecast double, loglik double")
 
 
@@ -356,7 +392,7 @@ def holt_winters_forecast(spark: SparkSession, root: str) -> DataFrame:
     """12-week additive Holt-Winters (period 52) forecasts of every floorplan
     with at least two seasons of weekly leases, with the smoothing weights."""
     s = series_interpolate(spark, root)
-    return s.groupBy("floorplan_skey").applyInPandas(
+    return groups_to_fit(s, "floorplan_skey").applyInPandas(
         _hw_group, "floorplan_skey bigint, week_begin date, forecast double, alpha double, beta double, "
                    "gamma double")
 
@@ -378,7 +414,7 @@ def monthly_holt_winters(spark: SparkSession, root: str) -> DataFrame:
     daily = latest_daily_leasing(spark, root, ["community_skey", "approved_leases"])
     monthly = (daily.groupBy("community_skey", D.month_start("snapshot_date").alias("month_start"))
                     .agg(F.sum("approved_leases").alias("y")))
-    return monthly.groupBy("community_skey").applyInPandas(
+    return groups_to_fit(monthly, "community_skey").applyInPandas(
         _monthly_hw_group, "community_skey bigint, month_start date, forecast double, alpha double, beta double, "
                            "gamma double, sse double")
 
@@ -401,5 +437,5 @@ def trend_season_forecast(spark: SparkSession, root: str) -> DataFrame:
     linear trend with yearly and weekly Fourier seasonality, with central 80 %
     intervals from the residual spread."""
     net = community_daily_net(spark, root).filter(F.col("net").isNotNull())
-    return net.groupBy("community_skey").applyInPandas(
+    return groups_to_fit(net, "community_skey").applyInPandas(
         _trend_group, "community_skey bigint, date date, forecast double, lower_80 double, upper_80 double")

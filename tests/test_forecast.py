@@ -65,6 +65,23 @@ def test_arima_forecast_is_conditional_mean():
     assert np.allclose(fc, y[-1] + np.cumsum(dz), atol=1e-8)
 
 
+@pytest.mark.parametrize("n", [1, 11, 40])
+@pytest.mark.parametrize("coefficients", [(0.5, 0.3, -0.4, 0.6), (-0.9, 0.2, 0.95, -0.7), (0.0, 0.0, 0.0, 0.0)])
+def test_seasonal_likelihood_is_that_of_the_filter(n, coefficients):
+    z = simulate(0.3, 0.2, n, 5)
+    ll, *_ = FC.arma_filter(z, *FC._seasonal_polys(*coefficients, 12))
+    assert math.isclose(FC.seasonal_loglik(z, *coefficients, 12), ll, rel_tol=1e-8, abs_tol=1e-8)
+
+
+def test_seasonal_fit_filters_the_series_once(monkeypatch):
+    runs = []
+    whole = FC.arma_filter
+    monkeypatch.setattr(FC, "arma_filter", lambda *a: runs.append(1) or whole(*a))
+    y = np.cumsum(simulate(0.4, 0.2, 30, 8)) + 10
+    fit, fc = FC.sarima_forecast(y, 12, 12)
+    assert len(runs) == 1 and np.isfinite(fit["loglik"]) and np.isfinite(fc).all()
+
+
 def test_sarima_continues_exact_seasonal_trend():
     season = np.array([3, 1, 4, 1, 5, 9, 2, 6, 5, 3, 5, 8], float)
     t = np.arange(36)
