@@ -66,14 +66,72 @@ def _lloyd(x: np.ndarray, centres: np.ndarray, max_iter: int = 300) -> tuple[np.
     return lab, centres, float(dist.sum())
 
 
-def _plus_plus(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    centres = [x[rng.integers(len(x))]]
-    for _ in range(1, k):
-        d = ((x[:, None, :] - np.array(centres)[None]) ** 2).sum(axis=2).min(axis=1)
-        total = d.sum()
-        idx = rng.choice(len(x), p=d / total) if total > 0 else rng.integers(len(x))
-        centres.append(x[idx])
-    return np.array(centres)
+def _excess(x1: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """|c|^2 - 2 x.c of every centre (k, starts, features) and point: the squared distance less the point's own |x|^2.
+
+    ``x1`` holds the points with a column of ones, so this is one matrix product."""
+    form = np.concatenate([-2 * centres, (centres * centres).sum(axis=2, keepdims=True)], axis=2)
+    return (form.reshape(-1, x1.shape[1]) @ x1.T).reshape(*centres.shape[:2], len(x1))
+
+
+def _nearest(x1: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Nearest centre of every point for many starts at once: (starts, points)."""
+    d = _excess(x1, centres.transpose(1, 0, 2))
+    best, lab = d[0], np.zeros(d[0].shape, dtype=np.int16)
+    for c in range(1, len(d)):
+        np.putmask(lab, d[c] < best, c)
+        np.minimum(best, d[c], out=best)
+    return lab
+
+
+def _lloyd_all(x: np.ndarray, starts: np.ndarray, max_iter: int = 300) -> tuple[np.ndarray, np.ndarray, float]:
+    """The best of ``_lloyd`` from every one of ``starts`` (starts, k, features), the first among equals.
+
+    The starts move together, so an iteration costs a few array operations
+    instead of a few per start; those that have settled drop out."""
+    centres = starts.copy()
+    k = centres.shape[1]
+    x1 = np.column_stack([x, np.ones(len(x))])
+    ids = np.arange(k, dtype=np.int16)[None, :, None]
+    labels = np.full((len(centres), len(x)), -1, dtype=np.int16)
+    live = np.arange(len(centres))
+    for _ in range(max_iter):
+        new = _nearest(x1, centres[live])
+        moved = (new != labels[live]).any(axis=1)
+        live, new = live[moved], new[moved]
+        if not len(live):
+            break
+        sums = (new[:, None, :] == ids).astype(float) @ x1
+        for i in np.flatnonzero((sums[:, :, -1] == 0).any(axis=1)):
+            own = centres[live[i]]
+            lab, dist = _assign(x, own)
+            for c in range(k):
+                if not (lab == c).any():
+                    own[c] = x[int(dist.argmax())]
+                    lab, dist = _assign(x, own)
+            new[i] = lab
+            sums[i] = (lab == ids[0]).astype(float) @ x1
+        labels[live] = new
+        centres[live] = sums[:, :, :-1] / sums[:, :, -1:]
+    own = np.take_along_axis(centres, _nearest(x1, centres).astype(np.int64)[:, :, None], axis=1)
+    inertia = ((x - own) ** 2).sum(axis=2).sum(axis=1)
+    best = int(inertia.argmin())
+    return _assign(x, centres[best])[0], centres[best], float(inertia[best])
+
+
+def _plus_plus(x: np.ndarray, k: int, restarts: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ centres of ``restarts`` starts over the distinct points ``x``: (starts, k, features)."""
+    draws = [(rng.integers(len(x)), rng.random(k - 1)) for _ in range(restarts)]
+    picked = [np.array([first for first, _ in draws])]
+    later = np.array([u for _, u in draws])
+    x1, norm = np.column_stack([x, np.ones(len(x))]), (x * x).sum(axis=1)
+    near = np.full((restarts, len(x)), np.inf)
+    for j in range(k - 1):
+        near = np.minimum(near, np.maximum(_excess(x1, x[picked[-1]][None])[0] + norm, 0))
+        near[np.arange(restarts), picked[-1]] = 0
+        share = np.cumsum(near, axis=1)
+        picked.append((share <= later[:, j, None] * share[:, -1:]).sum(axis=1))
+    return x[np.column_stack(picked)]
 
 
 def kmeans_path(x: np.ndarray, max_k: int = MAX_K, restarts: int = RESTARTS,
@@ -88,12 +146,11 @@ def kmeans_path(x: np.ndarray, max_k: int = MAX_K, restarts: int = RESTARTS,
     out = []
     prev_centres = None
     for k in range(1, top + 1):
-        candidates = [_plus_plus(distinct, k, rng) for _ in range(restarts)]
+        starts = _plus_plus(distinct, k, restarts, rng)
         if prev_centres is not None:
             _, d = _assign(x, prev_centres)
-            candidates.append(np.vstack([prev_centres, x[int(d.argmax())]]))
-        best = min((_lloyd(x, c) for c in candidates), key=lambda t: t[2])
-        lab, centres, inertia = best
+            starts = np.concatenate([starts, np.vstack([prev_centres, x[int(d.argmax())]])[None]])
+        lab, centres, inertia = _lloyd_all(x, starts)
         if out and inertia > out[-1][1]:
             # Keep inertia monotone: the previous centres plus one point
             # can never be worse than the previous solution.

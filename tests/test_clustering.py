@@ -62,6 +62,18 @@ def test_elbow_rule():
     assert C.elbow_k([4.0, 0.0]) == 2
 
 
+def test_starts_that_move_together_end_where_each_ends_alone():
+    rng = np.random.default_rng(4)
+    x = np.cumsum(rng.normal(size=(90, 4)), axis=0)
+    x[::9] = x[0]
+    for k in (1, 3, 7):
+        starts = x[np.array([rng.choice(len(x), k, replace=False) for _ in range(12)])]
+        starts[0, -1] = 1e6  # far from every point, so its cluster is empty at first
+        alone = min((C._lloyd(x, s) for s in starts), key=lambda t: t[2])
+        lab, centres, inertia = C._lloyd_all(x, starts)
+        assert np.isclose(inertia, alone[2]) and (lab == alone[0]).all() and np.allclose(centres, alone[1])
+
+
 @pytest.fixture(scope="module")
 def kmeans_out(spark, sf):
     pts = C.clustering_points(spark, sf).toPandas()
