@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgewise.operators.fitting import groups_to_fit
 from lodgewise.plans.leasing import Z_NAMES, weekly_normalised
 from lodgewise.sources.sinks import latest_version, write_table
 from lodgewise.sources.tables import read_table
@@ -199,7 +200,7 @@ def floorplan_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """k-means cluster of every floorplan-week within its community and unit
     type, k by the elbow rule; written as the cluster assignments table."""
     pts = clustering_points(spark, root)
-    out = pts.groupBy(*GROUP).applyInPandas(
+    out = groups_to_fit(pts, *GROUP).applyInPandas(
         _kmeans_group, "floorplan_skey bigint, week_begin date, community_skey bigint, bedroom_cnt int, bathroom_cnt double, "
                        "cluster int, k int, inertia array<double>")
     return write_table(out, FITS, root).select(ASSIGNED)
@@ -347,7 +348,7 @@ def community_ward_clustering(spark: SparkSession, root: str) -> DataFrame:
     """Ward clusters (three) of each community's floorplan-weeks, with the
     three-cluster within-cluster sum of squares."""
     pts = clustering_points(spark, root)
-    return pts.groupBy("community_skey").applyInPandas(
+    return groups_to_fit(pts, "community_skey").applyInPandas(
         _ward_group, "floorplan_skey bigint, week_begin date, community_skey bigint, cluster int, wcss_3 double")
 
 
@@ -355,5 +356,5 @@ def ward_wcss_table(spark: SparkSession, root: str) -> DataFrame:
     """Within-cluster sum of squares of the Ward cuts into 1..10 clusters per
     community, the table for choosing the number of clusters."""
     pts = clustering_points(spark, root)
-    return pts.groupBy("community_skey").applyInPandas(_ward_table_group,
+    return groups_to_fit(pts, "community_skey").applyInPandas(_ward_table_group,
                                                         "community_skey bigint, k int, wcss double")
