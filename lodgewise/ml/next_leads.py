@@ -12,18 +12,19 @@ import datetime as dt
 import time
 
 from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
-from pyspark.ml.param.shared import HasInputCol
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.param.shared import HasInputCol, HasLabelCol, HasOutputCol
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter,
+                             MLReadable, MLReader, MLWritable, MLWriter)
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgewise.functions import dates as D
-from lodgewise.ml.models import SEED, regression_metrics_frame
+from lodgewise.ml.models import SEED, regression_metrics_frame, stored_for_fits
 from lodgewise.plans.rates import SUNDAY, last_snapshot_day, rate_analytics
-from lodgewise.session import table_path
+from lodgewise.session import ensure_work_dir, table_path
 from lodgewise.sources.sinks import write_table
 
 TEST_FROM = dt.date(2024, 7, 1)  # Sundays whose coming week ends before this day train
@@ -40,6 +41,7 @@ FIGURES = [
     "current_asking_rate", "weekly_asking_rate_change", "rentable_bed_cnt", "sqft_per_bed", "occupied_beds",
     "total_market_unit_beds", "avg_market_unit_sqft", "avg_market_unit_rate", "market_unit_prelease", "market_unit_occupancy"]
 MISSING = -1e9
+SMOOTHING = 20.0  # rows' worth of weight that the overall mean has in a category's mean
 
 
 class CalendarFeatures(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -55,6 +57,66 @@ class CalendarFeatures(Transformer, HasInputCol, DefaultParamsReadable, DefaultP
         return dataset.withColumns({"month": F.month(day).cast("double"), "academic_week": D.academic_week(day).cast("double")})
 
 
+class CategoryMeans(Estimator, HasInputCol, HasOutputCol, HasLabelCol):
+    """Replaces a category by its mean label, drawn towards the overall mean when it has few rows.
+
+    The means are a table that is joined, so any number of categories will do."""
+
+    @keyword_only
+    def __init__(self, *, inputCol: str, outputCol: str, labelCol: str):
+        super().__init__()
+        self._set(inputCol=inputCol, outputCol=outputCol, labelCol=labelCol)
+
+    def _fit(self, dataset: DataFrame) -> CategoryMeansModel:
+        ensure_work_dir(dataset.sparkSession)
+        label, n = F.col(self.getLabelCol()), F.count(self.getLabelCol())
+        overall = dataset.agg(F.avg(label)).first()[0]
+        share = n / (n + SMOOTHING)
+        means = (dataset.groupBy(F.col(self.getInputCol()).alias("category")).agg(F.avg(label).alias("own"), share.alias("share"))
+                 .select("category", (F.col("share") * F.col("own") + (1 - F.col("share")) * overall).alias("mean")))
+        model = CategoryMeansModel(means.coalesce(1).checkpoint(), overall)
+        return self._copyValues(model)
+
+
+class CategoryMeansModel(Model, HasInputCol, HasOutputCol, HasLabelCol, MLWritable, MLReadable):
+    """The fitted means; a category that training never saw gets the overall mean."""
+
+    def __init__(self, means: DataFrame, overall: float):
+        super().__init__()
+        self.means, self.overall = means, overall
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        means = F.broadcast(self.means.select(F.col("category").alias("_category"), F.col("mean").alias("_mean")))
+        joined = dataset.join(means, F.col(self.getInputCol()).eqNullSafe(F.col("_category")), "left")
+        return joined.withColumn(self.getOutputCol(), F.coalesce("_mean", F.lit(self.overall))).drop("_category", "_mean")
+
+    def write(self) -> MLWriter:
+        return _MeansWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _MeansReader()
+
+
+class _MeansWriter(MLWriter):
+    def __init__(self, model: CategoryMeansModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, extraMetadata={"overall": self.model.overall})
+        self.model.means.write.parquet(f"{path}/means")
+
+
+class _MeansReader(MLReader):
+    def load(self, path: str) -> CategoryMeansModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = CategoryMeansModel(self.sparkSession.read.parquet(f"{path}/means"), metadata["overall"])
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model
+
+
 def sunday_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rate analytics rows of Sundays with a unit type, and in ``actual`` the leads of the seven days after.
 
@@ -66,7 +128,7 @@ def sunday_rows(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.filter(F.dayofweek("date") == SUNDAY).withColumn("_last", last_snapshot_day(spark, root))
     rows = rows.withColumns({"actual": F.when(F.date_add("date", 7) <= F.col("_last"), F.col("actual")),
                              "is_test": F.date_add("date", 7) >= F.lit(TEST_FROM)}).drop("_last")
-    return write_table(rows, "rate_analytics_sundays", root)
+    return stored_for_fits(rows, "rate_analytics_sundays", root)
 
 
 def fit_lead_model(rows: DataFrame) -> PipelineModel:
@@ -75,11 +137,8 @@ def fit_lead_model(rows: DataFrame) -> PipelineModel:
     stages = [
         CalendarFeatures(inputCol="date"),
         SQLTransformer(statement=f"SELECT *, {known} FROM __THIS__"),
-        StringIndexer(inputCol="unit_type", outputCol="unit_type_code", stringOrderType="alphabetAsc", handleInvalid="keep"),
-        TargetEncoder(inputCols=["community_skey", "unit_type_code"], outputCols=["community_mean", "unit_type_mean"],
-                      labelCol="actual", targetType="continuous", handleInvalid="keep", smoothing=20.0),
-        # Adding 0 drops the mark of a category that the encoder leaves on its means.
-        SQLTransformer(statement="SELECT *, community_mean + 0D AS known_community, unit_type_mean + 0D AS known_unit_type FROM __THIS__"),
+        CategoryMeans(inputCol="community_skey", outputCol="known_community", labelCol="actual"),
+        CategoryMeans(inputCol="unit_type", outputCol="known_unit_type", labelCol="actual"),
         VectorAssembler(inputCols=[f"known_{c}" for c in [*FIGURES, "month", "academic_week", "community", "unit_type"]],
                         outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="actual", maxIter=50, maxDepth=4, stepSize=0.1, subsamplingRate=0.8, seed=SEED)]

@@ -71,3 +71,17 @@ def test_unseen_categories_and_missing_figures_are_scored_alone(rows, stored):
     assert len(together) == 6 and all(abs(v) < 1e6 for v in together.values())
     alone = N.score_with_stored(some.limit(1), stored[0]).first()
     assert together[tuple(alone)[:3]] == alone["predicted"]
+
+
+def test_means_of_many_categories_are_stored_and_joined(spark, tmp_path):
+    rows = spark.range(12_000).selectExpr("id % 4000 AS place", "CAST(id % 7 AS double) AS actual")
+    model = N.CategoryMeans(inputCol="place", outputCol="mean", labelCol="actual").fit(rows)
+    model.write().save(str(tmp_path / "means"))
+    known = rows.toPandas()
+    overall = known["actual"].mean()
+    want = known.groupby("place")["actual"].agg(lambda y: (y.sum() + N.SMOOTHING * overall) / (len(y) + N.SMOOTHING))
+    asked = spark.createDataFrame([(5,), (3999,), (4000,), (None,)], "place long")
+    for m in (model, N.CategoryMeansModel.load(str(tmp_path / "means"))):
+        got = {r["place"]: r["mean"] for r in m.transform(asked).collect()}
+        assert got == pytest.approx({5: want[5], 3999: want[3999], 4000: overall, None: overall})
+        assert "CASE WHEN" not in m.transform(asked)._jdf.queryExecution().toString()
